@@ -1,5 +1,5 @@
 -- Latest fetch of every url (ties: highest page_id) with the url's number of fetches.
-SELECT url, page_id, fetched_at, status, fetches
+SELECT url, page_id, timezone('UTC', fetched_at) AS fetched_at, status, fetches
 FROM (
     SELECT url, page_id, fetched_at, status,
            count(*) OVER (PARTITION BY url) AS fetches,

@@ -19,6 +19,11 @@ JOBS = {
     "latest_page_snapshot": crawl_jobs.latest_page_snapshot,
     "sheet_salary_changes": postings_reports.sheet_salary_changes,
     "message_key_skew": postings_reports.message_key_skew,
+    "decode_job_messages": postings_reports.decode_job_messages,
+    "distinct_postings": postings_reports.distinct_postings,
+    "daily_posting_counts": postings_reports.daily_posting_counts,
+    "unpublished_sheet_rows": postings_reports.unpublished_sheet_rows,
+    "capture_to_publish_lag": postings_reports.capture_to_publish_lag,
 }
 
 
@@ -46,11 +51,15 @@ def duckdb_result(folder: str, sql: str):
     return con.execute(sql).fetchall()
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(n for n in checked_sql.all_sql() if n in JOBS))
-def test_job_matches_sql(spark, medium, name):
+def test_job_matches_sql(spark, data_root, folder, name):
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
     sql = checked_sql.all_sql()[name]
-    expected = _rows(duckdb_result(medium, sql))
-    got = _rows(JOBS[name](spark, medium).collect())
+    expected = _rows(duckdb_result(path, sql))
+    got = _rows(JOBS[name](spark, path).collect())
     assert len(got) == len(expected)
     assert got == expected
 
