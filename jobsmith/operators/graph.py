@@ -1,24 +1,38 @@
 """Graph jobs expressed as iterated joins: reachability and connected components.
 
-Each round is one join plus one aggregation; the driver only loops over
-rounds, never over data.  Lineage is cut every round with a reliable
-``checkpoint()`` into the session's checkpoint folder, so a lost executor
-recomputes one round, not the whole history.
+Each round is a few joins plus one aggregation; the driver only loops over
+rounds, never over data.  Every round is written as a Parquet table in a new
+folder under the session's shared checkpoint root and read back.  That cuts
+both the lineage (a lost executor recomputes one round, not the whole history)
+and the logical plan: a ``checkpoint()``-ed frame keeps its original plan for
+statistics, which grows without bound when a round joins the previous round's
+table with itself.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsmith.session import shared_root
+from jobsmith.session import run_folder
 
 MAX_ROUNDS = 10_000
 
 
-def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
-    shared_root(spark)
-    return df.checkpoint(eager=True)
+class _Rounds:
+    """Writes each round's table to its own folder of one run and reads it back."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.root = run_folder(spark, job)
+        self.seq = itertools.count()
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/{next(self.seq)}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
 
 def reachable(spark: SparkSession, start: DataFrame, edges: DataFrame) -> DataFrame:
@@ -26,42 +40,59 @@ def reachable(spark: SparkSession, start: DataFrame, edges: DataFrame) -> DataFr
 
     ``start`` has a ``url`` column; ``edges`` has ``src`` and ``dst``.
     """
-    reached = _checkpointed(spark, start.select("url").distinct().withColumn("hops", F.lit(0)))
+    keep = _Rounds(spark, "reachable")
+    reached = keep(start.select("url").distinct().withColumn("hops", F.lit(0)))
     frontier = reached
     hops = 0
     while hops < MAX_ROUNDS:
         hops += 1
         step = frontier.join(edges, frontier["url"] == edges["src"]).select(F.col("dst").alias("url")).distinct()
         fresh = step.join(reached, "url", "left_anti").withColumn("hops", F.lit(hops))
-        fresh = _checkpointed(spark, fresh)
+        fresh = keep(fresh)
         if fresh.isEmpty():
             break
-        reached = _checkpointed(spark, reached.unionByName(fresh))
+        reached = keep(reached.unionByName(fresh))
         frontier = fresh
     return reached
 
 
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Least node id of each node's component by min-label propagation.
+    """Least node id of each node's component by min-label propagation with pointer jumping.
 
     ``nodes`` has ``id``; ``edges`` has ``a`` and ``b`` (undirected).  Ids may
     be any orderable type (structs included).  Each round lowers every label to
-    the least label among its neighbours; rounds stop when nothing changes.
+    the least label among its neighbours, then to the label of that label
+    (pointer jumping), so a long chain settles in about log(length) rounds
+    instead of one round per link.  Rounds stop when nothing changes.
+
+    A label is always the id of a node in the same component, so the jump
+    looks labels up in the label table itself.  Both joins are keyed on node
+    ids with one row per id on the lookup side; a hot id (the least member of
+    a huge component) is split by adaptive skew-join handling.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = _checkpointed(spark, both)
-    labels = _checkpointed(spark, nodes.select("id", F.col("id").alias("label")))
+    keep = _Rounds(spark, "components")
+    both = keep(both)
+    labels = keep(nodes.select("id", F.col("id").alias("label")))
     for _ in range(MAX_ROUNDS):
         offers = both.join(labels, both["b"] == labels["id"]).select(F.col("a").alias("id"), F.col("label").alias("offer"))
         best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "id", "left").select(
+        lowered = labels.join(best, "id", "left").select(
             "id",
+            F.col("label").alias("_old"),
             F.when(F.col("offer").isNotNull() & (F.col("offer") < F.col("label")), F.col("offer"))
             .otherwise(F.col("label"))
             .alias("label"),
-            (F.col("offer").isNotNull() & (F.col("offer") < F.col("label"))).alias("_changed"),
         )
-        updated = _checkpointed(spark, updated)
+        lookup = lowered.select(F.col("id").alias("_lid"), F.col("label").alias("_jump"))
+        jumped = lowered.join(lookup, lowered["label"] == lookup["_lid"], "left").select(
+            "id",
+            F.when(F.col("_jump").isNotNull() & (F.col("_jump") < F.col("label")), F.col("_jump"))
+            .otherwise(F.col("label"))
+            .alias("label"),
+            "_old",
+        )
+        updated = keep(jumped.withColumn("_changed", F.col("label") != F.col("_old")).drop("_old"))
         stable = updated.filter(F.col("_changed")).isEmpty()
         labels = updated.drop("_changed")
         if stable:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,12 +66,19 @@ def category_salary_stats(spark, data_dir):
     return G.category_salary_stats(read_table(spark, data_dir, C.CRAWL_SEEDS), _pages(spark, data_dir))
 
 
-def read_posting_archive(spark, data_dir):
-    """Rows of the stored JSON archive files; corrupt files are reported in the log."""
+def read_posting_archive(spark, data_dir, report: str | None = None):
+    """Rows of the stored JSON archive files.
+
+    The names of corrupt files are written, all of them, as a Parquet report
+    (a new folder under the shared root unless ``report`` is given) and the log
+    says how many there are and where; the files themselves are left in place.
+    """
     files = read_table(spark, data_dir, C.ARCHIVE_FILES)
-    bad = [r.file_name for r in A.corrupt_files(files).limit(1000).collect()]
+    report = report or run_folder(spark, "corrupt_archive_files")
+    A.corrupt_files(files).write.mode("errorifexists").parquet(report)
+    bad = spark.read.parquet(report).count()
     if bad:
-        log.warning("corrupt archive files left in place: %s", json.dumps(bad, ensure_ascii=False))
+        log.warning("%d corrupt archive files left in place; their names are in %s", bad, report)
     return A.parse_archive(files)
 
 
