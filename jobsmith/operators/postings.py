@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsmith.functions.text import words
-from jobsmith.functions.time import utc_date
+from jobsmith.functions.time import seconds_between, utc_date
 from jobsmith.operators.curate import with_curated_fields
 from jobsmith.operators.messages import has_content
 from jobsmith.rules import DEFAULT_RULES, Rules
@@ -231,3 +231,25 @@ def daily_trend_7d(decoded: DataFrame, distinct: DataFrame) -> DataFrame:
     # One row per calendar day, so the global window sees only the date range.
     w = Window.orderBy("day").rowsBetween(-6, 0)
     return filled.select("day", "new_postings", F.avg("new_postings").over(w).alias("avg_7d"))
+
+
+def posting_lifetime(p: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """How long distinct postings stay on the topic, per industry and primary location.
+
+    A posting's lifetime is the time from its first to its last send, in days;
+    a posting sent once lives zero days.  Counts, mean and maximum are exact;
+    the median is a bounded-memory sketch, so one huge group never has to hold
+    all of its values in one task.
+    """
+    days = seconds_between(F.col("last_seen"), F.col("first_seen")) / 86_400.0
+    return (
+        p.select("industry", "primary_location", "sends", days.alias("_days"))
+        .groupBy("industry", "primary_location")
+        .agg(
+            F.count(F.lit(1)).alias("postings"),
+            F.count_if(F.col("sends") == 1).alias("seen_once"),
+            F.avg("_days").alias("avg_days"),
+            F.percentile_approx("_days", 0.5, accuracy).alias("median_days"),
+            F.max("_days").alias("max_days"),
+        )
+    )
