@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsmith.functions import fields as R
+from jobsmith.functions.time import utc_date
 from jobsmith.rules import DEFAULT_RULES, Rules
 from jobsmith.schemas import CURATED_COLUMNS
 
@@ -62,3 +63,41 @@ def with_curated_fields(parsed: DataFrame, rules: Rules = DEFAULT_RULES, clock:
 def curate(parsed: DataFrame, rules: Rules = DEFAULT_RULES, clock: Column | None = None) -> DataFrame:
     """Decoded postings -> the 21 curated columns, one row per input row."""
     return with_curated_fields(parsed, rules, clock).select(*CURATED_COLUMNS)
+
+
+def _blank(c: str) -> Column:
+    return F.col(c).isNull() | (F.col(c) == "")
+
+
+def field_defaults() -> tuple[tuple[str, Column], ...]:
+    """Curated fields, each with a test for the value its rule gives when it finds nothing in the text."""
+    return (
+        ("title_cleaned", _blank("title_cleaned")),
+        ("salary_min", F.col("salary_min").isNull()),
+        ("salary_max", F.col("salary_max").isNull()),
+        ("salary_average", F.col("salary_average").isNull()),
+        ("salary_category", F.col("salary_category") == "Not Specified"),
+        ("primary_location", _blank("primary_location")),
+        ("experience_years", F.coalesce(F.col("experience_years"), F.lit(0)) == 0),
+        ("company_name", _blank("company_name")),
+        ("company_size", _blank("company_size")),
+        ("industry", F.col("industry") == "Other"),
+    )
+
+
+def field_coverage(curated: DataFrame) -> DataFrame:
+    """Per UTC day of message time and curated field: rows, rows left empty or at the default, and their share.
+
+    One grouped aggregate counts every field at once (combined map-side, so a
+    busy day is folded before the shuffle); the small per-day result is then
+    turned into one row per field.
+    """
+    defaults = field_defaults()
+    counts = curated.groupBy(utc_date(F.col("kafka_timestamp")).alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(test).alias(f"_d_{name}") for name, test in defaults],
+    )
+    per_field = F.array(*[F.struct(F.lit(name).alias("field"), F.col(f"_d_{name}").alias("defaulted")) for name, _ in defaults])
+    return counts.select("day", "rows", F.inline(per_field)).select(
+        "day", "field", "rows", "defaulted", (F.col("defaulted") / F.col("rows")).alias("share")
+    )
