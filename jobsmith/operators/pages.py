@@ -18,6 +18,7 @@ from jobsmith.functions import fields as R
 from jobsmith.functions.html import page_fields
 from jobsmith.functions.time import utc_date
 from jobsmith.rules import DEFAULT_RULES, Rules
+from jobsmith.schemas import POSTING_FIELDS
 
 LISTING_TEMPLATE = "https://tuyendung.example/viec-lam-c{r}c{b}?page={page_number}&category_family={r}~{b}&sort=new"
 POSTING_PREFIX = "https://tuyendung.example/viec-lam/"
@@ -186,3 +187,50 @@ def category_salary_stats(seeds: DataFrame, pages: DataFrame, rules: Rules = DEF
         F.count("salary_average").alias("with_salary"),
         F.avg("salary_average").alias("avg_salary"),
     )
+
+
+def refetch_drift(extracted: DataFrame, fields: tuple[str, ...] = POSTING_FIELDS) -> DataFrame:
+    """Posting fields whose extracted value differs between fetches of the same URL.
+
+    One row per URL and field that took at least two values (NULL counting as
+    a value) over the URL's kept fetches, with the number of fetches and of
+    values, and the first and last value by fetch time.  A single grouped
+    aggregate covers all fields; values are compared by a 64-bit digest, so
+    long descriptions are not shuffled for the distinct count, and the
+    aggregate combines map-side, so a URL fetched very often is folded before
+    the shuffle.
+    """
+    order = F.struct(F.col("fetched_at"), F.col("page_id"))
+
+    def digest(f: str) -> Column:
+        return F.xxhash64(F.col(f).isNull(), F.coalesce(F.col(f), F.lit("")))
+
+    aggs = []
+    for f in fields:
+        aggs += [
+            F.count_distinct(digest(f)).alias(f"_n_{f}"),
+            F.min_by(F.col(f), order).alias(f"_first_{f}"),
+            F.max_by(F.col(f), order).alias(f"_last_{f}"),
+        ]
+    per_url = extracted.groupBy("url").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.min("fetched_at").alias("first_fetched"),
+        F.max("fetched_at").alias("last_fetched"),
+        *aggs,
+    )
+    per_field = F.array(
+        *[
+            F.struct(
+                F.lit(f).alias("field"),
+                F.col(f"_n_{f}").alias("values"),
+                F.col(f"_first_{f}").alias("first_value"),
+                F.col(f"_last_{f}").alias("last_value"),
+            )
+            for f in fields
+        ]
+    )
+    return (
+        per_url.select("url", "fetches", "first_fetched", "last_fetched", F.inline(per_field))
+        .filter(F.col("values") >= 2)
+        .select("url", "field", "fetches", "values", "first_value", "last_value", "first_fetched", "last_fetched")
+    )

@@ -61,6 +61,11 @@ def latest_page_snapshot(spark, data_dir):
     return G.latest_snapshot(_pages(spark, data_dir))
 
 
+def crawl_refetch_drift(spark, data_dir):
+    """Posting fields that change between kept fetches of the same page URL, to tune re-crawl frequency."""
+    return G.refetch_drift(G.extract_postings(_pages(spark, data_dir)))
+
+
 def category_salary_stats(spark, data_dir):
     """Salary statistics per crawler category through listing links to extracted postings."""
     return G.category_salary_stats(read_table(spark, data_dir, C.CRAWL_SEEDS), _pages(spark, data_dir))
