@@ -56,45 +56,72 @@ def reachable(spark: SparkSession, start: DataFrame, edges: DataFrame) -> DataFr
     return reached
 
 
+def _large_star(sym: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the least of the node and its neighbours."""
+    least = sym.groupBy("a").agg(F.min("b").alias("_m"))
+    return (
+        sym.filter(F.col("b") > F.col("a"))
+        .join(least, "a")
+        .select(F.col("b").alias("hi"), F.least(F.col("a"), F.col("_m")).alias("lo"))
+        .distinct()
+    )
+
+
+def _small_star(sym: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the least of them."""
+    lower = sym.filter(F.col("b") < F.col("a"))
+    least = lower.groupBy("a").agg(F.min("b").alias("_m"))
+    spokes = lower.join(least, "a").filter(F.col("b") != F.col("_m")).select(F.col("b").alias("hi"), F.col("_m").alias("lo"))
+    hubs = least.select(F.col("a").alias("hi"), F.col("_m").alias("lo"))
+    return spokes.unionByName(hubs).distinct()
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("hi").alias("a"), F.col("lo").alias("b")).unionByName(
+        edges.select(F.col("lo").alias("a"), F.col("hi").alias("b"))
+    )
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when no id is both a leaf (hi) and a centre (lo) and every leaf has one centre.
+
+    Then every component is a star around its least id and the labels are final.
+    """
+    centres = edges.select(F.col("lo").alias("hi")).distinct()
+    if not edges.join(centres, "hi", "left_semi").isEmpty():
+        return False
+    return edges.groupBy("hi").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).isEmpty()
+
+
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Least node id of each node's component by min-label propagation with pointer jumping.
+    """Least node id of each node's component, by alternating large-star and small-star steps.
 
     ``nodes`` has ``id``; ``edges`` has ``a`` and ``b`` (undirected).  Ids may
-    be any orderable type (structs included).  Each round lowers every label to
-    the least label among its neighbours, then to the label of that label
-    (pointer jumping), so a long chain settles in about log(length) rounds
-    instead of one round per link.  Rounds stop when nothing changes.
-
-    A label is always the id of a node in the same component, so the jump
-    looks labels up in the label table itself.  Both joins are keyed on node
-    ids with one row per id on the lookup side; a hot id (the least member of
-    a huge component) is split by adaptive skew-join handling.
+    be any orderable type (structs included).  Edges are kept as (hi, lo)
+    pairs.  A large-star step links every node to the least id around each of
+    its smaller neighbours; a small-star step links each node and its smaller
+    neighbours to the least of them.  Both keep components intact, and
+    alternating them turns every component into a star around its least id in
+    O(log^2 n) rounds, usually about log n (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", 2014), instead of one round per link
+    of the longest path.
+
+    Each step is a grouped minimum (combined map-side) and a join on node id
+    whose other side has one row per id, so a hub holding a large share of the
+    edges is split by adaptive skew-join handling.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     keep = _Rounds(spark, "components")
-    both = keep(both)
-    labels = keep(nodes.select("id", F.col("id").alias("label")))
+    pairs = edges.filter(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")
+    )
+    current = keep(pairs.distinct())
     for _ in range(MAX_ROUNDS):
-        offers = both.join(labels, both["b"] == labels["id"]).select(F.col("a").alias("id"), F.col("label").alias("offer"))
-        best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
-        lowered = labels.join(best, "id", "left").select(
-            "id",
-            F.col("label").alias("_old"),
-            F.when(F.col("offer").isNotNull() & (F.col("offer") < F.col("label")), F.col("offer"))
-            .otherwise(F.col("label"))
-            .alias("label"),
-        )
-        lookup = lowered.select(F.col("id").alias("_lid"), F.col("label").alias("_jump"))
-        jumped = lowered.join(lookup, lowered["label"] == lookup["_lid"], "left").select(
-            "id",
-            F.when(F.col("_jump").isNotNull() & (F.col("_jump") < F.col("label")), F.col("_jump"))
-            .otherwise(F.col("label"))
-            .alias("label"),
-            "_old",
-        )
-        updated = keep(jumped.withColumn("_changed", F.col("label") != F.col("_old")).drop("_old"))
-        stable = updated.filter(F.col("_changed")).isEmpty()
-        labels = updated.drop("_changed")
-        if stable:
+        if _is_star_forest(current):
             break
-    return labels
+        large = keep(_large_star(_both_ways(current)))
+        current = keep(_small_star(_both_ways(large)))
+    # Every component is now a star around its least id: a node's label is its
+    # least neighbour, or itself when it has none or is the centre.
+    centre = current.groupBy("hi").agg(F.min("lo").alias("_c"))
+    labelled = nodes.select("id").join(centre, nodes["id"] == centre["hi"], "left")
+    return labelled.select("id", F.coalesce(F.col("_c"), F.col("id")).alias("label"))

@@ -3,7 +3,7 @@
 Links are never materialised as all pairs inside a key group.  Each group is a
 star instead: every member links to the group's least member, found with one
 aggregation per key.  Components of the star edges are then found by
-min-label propagation (``graph.connected_components``).  Keys are hashed with
+large-star and small-star steps (``graph.connected_components``).  Keys are hashed with
 SHA-256 before the join back, so long descriptions are not shuffled twice.
 """
 

@@ -48,3 +48,14 @@ def test_reachable_hops_match_bfs(spark):
     edge_df = spark.createDataFrame(edges, "src string, dst string")
     got = {r.url: r.hops for r in reachable(spark, start, edge_df).collect()}
     assert got == {"a": 0, "b": 1, "e": 1, "c": 2, "d": 3}
+
+
+def test_components_random_graph_with_string_ids(spark):
+    rng = random.Random(17)
+    nodes = [f"n{k:03d}" for k in range(300)]
+    edges = [(rng.choice(nodes), rng.choice(nodes)) for _ in range(260)]
+    edges += edges[:30] + [(b, a) for a, b in edges[30:60]]
+    node_df = spark.createDataFrame([(n,) for n in nodes], "id string")
+    edge_df = spark.createDataFrame(edges, "a string, b string")
+    got = {r.id: r.label for r in connected_components(spark, node_df, edge_df).collect()}
+    assert got == _union_find(nodes, edges)
