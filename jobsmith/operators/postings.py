@@ -172,6 +172,29 @@ def title_term_counts(p: DataFrame) -> DataFrame:
     )
 
 
+def salary_by_skill(p: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Salary of distinct postings with a stated average, per word of their title and description.
+
+    Each posting counts once per distinct word (the words are made distinct
+    inside the row, so no shuffle is needed for that), which prices a skill
+    word such as a tool or language by the postings that mention it.  Counts,
+    mean, minimum and maximum are exact; the median is a bounded-memory sketch,
+    so a word found in most postings is not gathered into one task.
+    """
+    def some_words(c: str) -> Column:
+        return F.coalesce(words(F.col(c)), F.array().cast("array<string>"))
+
+    terms = F.array_distinct(F.concat(some_words("title_cleaned"), some_words("Description")))
+    priced = p.filter(F.col("salary_average").isNotNull()).select("salary_average", F.explode(terms).alias("term"))
+    return priced.groupBy("term").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.avg("salary_average").alias("avg_salary"),
+        F.percentile_approx("salary_average", 0.5, accuracy).alias("median_salary"),
+        F.min("salary_average").alias("min_salary"),
+        F.max("salary_average").alias("max_salary"),
+    )
+
+
 def uniform01(seed: int, *cols: str) -> Column:
     """A repeatable pseudo-random number in [0, 1) from a hash of ``cols`` and ``seed``."""
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])

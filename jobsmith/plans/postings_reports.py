@@ -104,6 +104,11 @@ def sample_postings_by_city(spark, data_dir, fraction: float = 0.01, seed: int =
     return P.sample_postings_by_city(C.curated_distinct(spark, data_dir), fraction, seed)
 
 
+def salary_by_skill(spark, data_dir):
+    """Salary per word of the titles and descriptions of distinct postings that state one."""
+    return P.salary_by_skill(C.curated_distinct(spark, data_dir))
+
+
 def posting_lifetime(spark, data_dir):
     """Days between first and last send of distinct postings, per industry and location."""
     return P.posting_lifetime(C.curated_distinct(spark, data_dir))
