@@ -97,7 +97,8 @@ def salary_imputation(postings: DataFrame, folds: int = 5) -> tuple[DataFrame, M
     ]
     model = Pipeline(stages=stages).fit(train)
     bounds = observed.agg(F.min("salary_average").alias("lo"), F.max("salary_average").alias("hi"))
-    median = train.agg(F.percentile("salary_average", 0.5).alias("m"))
+    # A bounded sketch: an exact median would gather every training salary in one task.
+    median = train.agg(F.percentile_approx("salary_average", 0.5, 10_000).alias("m"))
     scored = model.transform(base)
     b = bounds.first()
     clipped = F.least(F.greatest(F.col("_pred"), F.lit(b["lo"])), F.lit(b["hi"]))
