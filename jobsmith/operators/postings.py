@@ -23,12 +23,21 @@ from jobsmith.schemas import POSTING_FIELDS
 
 
 def distinct_postings(decoded: DataFrame) -> DataFrame:
-    """Decoded, deduplicated envelopes (with partition, offset) -> one row per content."""
+    """Decoded envelopes (with topic, partition, offset) -> one row per content.
+
+    Envelopes that landed more than once need no separate deduplication: the
+    copies share their content, so they fall in the same group, leave the
+    first and last sighting unchanged, and are counted once by the distinct
+    count of (topic, partition, offset) behind ``sends``.  A report that does
+    not use ``sends`` has that distinct count pruned away by the optimizer,
+    which leaves one shuffle, on content, over the whole topic.
+    """
     first = F.min(F.struct(F.col("kafka_timestamp"), F.col("partition"), F.col("offset")))
+    sends = F.count_distinct(F.struct("topic", "partition", "offset"))
     grouped = (
         decoded.filter(has_content())
         .groupBy(*POSTING_FIELDS)
-        .agg(first.alias("_first"), F.max("kafka_timestamp").alias("last_seen"), F.count(F.lit(1)).alias("sends"))
+        .agg(first.alias("_first"), F.max("kafka_timestamp").alias("last_seen"), sends.alias("sends"))
     )
     return grouped.select(
         F.col("_first.partition").alias("source_partition"),

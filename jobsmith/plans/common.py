@@ -30,8 +30,14 @@ def decoded_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(unique_job_envelopes(spark, data_dir), keep=("topic", "partition", "offset"))
 
 
+def decoded_landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed envelope decoded, copies included, with topic, partition and offset kept."""
+    return decode_messages(job_envelopes(spark, data_dir), keep=("topic", "partition", "offset"))
+
+
 def distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_postings(decoded_unique(spark, data_dir))
+    """Distinct postings; landed copies are folded by the content grouping itself."""
+    return distinct_postings(decoded_landed(spark, data_dir))
 
 
 def curated_distinct(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ duplicates: every pair exact, at least 90% of true pairs found).
 from __future__ import annotations
 
 import itertools
+import os
 
 import regex
 
@@ -110,3 +111,14 @@ def test_repost_groups(spark, medium):
     }
     assert got == want
     assert any(size > 1 for _, size in want.values())
+
+
+def test_distinct_postings_ignore_landed_copies(spark, data_root):
+    """Copies of an envelope change nothing: the same postings, sightings and send counts."""
+    for name in ("sf0.01", "odd"):
+        folder = os.path.join(data_root, name)
+        if not os.path.isdir(folder):
+            continue
+        once = distinct_postings(C.decoded_unique(spark, folder))
+        landed = distinct_postings(C.decoded_landed(spark, folder))
+        assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, landed.collect()), key=repr)
