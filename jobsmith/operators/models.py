@@ -218,7 +218,10 @@ def posting_topic_clusters(postings: DataFrame, k: int = 12, seed: int = 11) ->
 
     Returns (posting -> topic, topic -> its ten most frequent description words).
     """
-    base = postings.withColumn("_text", F.coalesce(F.col("Description"), F.lit(""))).persist()
+    # Only the columns the model uses are cached, so unused ones are pruned from the plan.
+    base = postings.select(
+        "source_partition", "source_offset", F.coalesce(F.col("Description"), F.lit("")).alias("_text")
+    ).persist()
     stages = _text_stages() + [
         Normalizer(inputCol="_tfidf", outputCol="_unit"),
         KMeans(featuresCol="_unit", predictionCol="_topic", k=k, seed=seed, maxIter=30),
