@@ -67,16 +67,19 @@ def _piece_end(separator: np.ndarray, data: np.ndarray, low: int) -> int:
     return len(data)
 
 
-def hash_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(
+    texts: pa.Array, separators: bytes = WHITE_SPACE, stems: tuple[int, ...] = ()
+) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, bounds): text ``i`` has the word hashes ``hashes[bounds[i]:bounds[i + 1]]``, in order.
 
-    A null text has no words.
+    A null text has no words.  With ``stems``, each word has a row of hashes: its
+    own, then that of its first bytes for each length asked for.
     """
     data, starts = text_bytes(texts)
     separator = np.zeros(256, dtype=bool)
     separator[list(separators)] = True
     values, inverse = _byte_values(), pow(_BASE, -1, _MODULUS)
-    hashes, firsts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    hashes, firsts = [np.zeros((0, 1 + len(stems)), np.uint64)], [np.zeros(0, np.int64)]
     low = 0
     while low < len(data):
         high = _piece_end(separator, data, low)
@@ -91,10 +94,13 @@ def hash_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[np.nda
         size = 1 << max(len(piece), 1).bit_length()
         sums = np.zeros(len(piece) + 1, dtype=np.uint64)
         np.cumsum(values[piece] * _powers(_BASE, size)[: len(piece)], out=sums[1:])
-        hashes.append(mix((sums[end] - sums[begin]) * _powers(inverse, size)[begin]))
+        ends = [end, *(np.minimum(end, begin + stem) for stem in stems)]
+        unshift = _powers(inverse, size)[begin]
+        hashes.append(np.stack([mix((sums[e] - sums[begin]) * unshift) for e in ends], axis=1))
         firsts.append(begin + low)
         low = high
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(firsts), starts)
+    found = np.concatenate(hashes)
+    return found if stems else found[:, 0], np.searchsorted(np.concatenate(firsts), starts)
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
