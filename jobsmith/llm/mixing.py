@@ -70,9 +70,9 @@ def mix_sources(
     text alone, so a rerun takes the same documents.
     """
     keep = Steps(docs, "mixing")
-    priority = F.xxhash64(F.lit(seed), F.col(key), F.col(text))
+    priority = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), 1)
     measured = keep(docs.select(F.col(source).alias("source"), word_count(text).alias("size"), priority.alias("priority")))
-    measured = measured.withColumn("slice", F.shiftright("priority", 64 - SLICE_BITS))
+    measured = measured.withColumn("slice", F.shiftright("priority", 63 - SLICE_BITS))
     slices = keep(measured.groupBy("source", "slice").agg(F.sum("size").alias("size")))
 
     totals = slices.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -114,7 +114,7 @@ def mix_sources(
         )
         .select(
             F.col("source").alias("_s"),
-            F.coalesce("cut", F.shiftleft("slice", 64 - SLICE_BITS) - 1).alias("cut"),
+            F.coalesce("cut", F.shiftleft("slice", 63 - SLICE_BITS) - 1).alias("cut"),
             (F.col("room") - F.coalesce("used", F.lit(0))).alias("gap"),
         )
     )
