@@ -11,7 +11,8 @@ square of a group's size:
 3. Every class of a bucket is compared with the bucket's hub, its least id.
    Most of a large group of near copies is settled here, in linear work.
 4. What the hubs have not joined is compared within its bucket, in blocks of
-   bounded size; pairs that already have a hub in common are skipped.
+   bounded size.  Pairs that are connected already are skipped, and only links
+   that connect something new leave the task.
 5. Each comparison reads signatures batch by batch and stops once the
    posterior probability of the threshold similarity falls under ``MISS``
    (BayesLSH; Satuluri and Parthasarathy, 2012).  Survivors are confirmed on
@@ -39,7 +40,7 @@ HASHES, BATCH = 250, 25
 #: Posterior probability of a true link at which a comparison is given up.
 MISS = 1e-5
 #: Classes of one bucket that a task compares at once.
-BLOCK = 2000
+BLOCK = 500
 
 _SIGNED = "struct<n_shingles:int,set_a:bigint,set_b:bigint,signature:binary,bands:array<bigint>>"
 
@@ -144,41 +145,51 @@ def _probable(similarity: float):
     return probable
 
 
-def _pairs_of_block(percent: int):
-    """Probable links inside one block of a bucket, or between two blocks of it.
+def _links_of_block(percent: int):
+    """Links that join the classes inside one block of a bucket, or of two blocks of it.
 
-    A pair shows up in each bucket it shares; only the first shared band reports it.
+    A pair shows up in each bucket it shares; only the first shared band compares it.
     """
 
-    @F.arrow_udf("array<struct<a:bigint,b:bigint>>")
-    def pairs(bands: pa.Array, lefts: pa.Array, rights: pa.Array, members: pa.Array) -> pa.Array:
+    def links(bands: pa.Array, lefts: pa.Array, rights: pa.Array, members: pa.Array) -> pa.Array:
         out = []
         for band, one, other, rows in zip(bands.to_pylist(), lefts.to_pylist(), rights.to_pylist(), members):
             rows = rows.values
-            ids, hubs, block, size = (
-                rows.field(k).to_numpy(zero_copy_only=False) for k in ("id", "hub", "block", "n_shingles")
-            )
-            signatures = _matrix(rows.field("signature"))
+            ids, groups, block = (rows.field(k).to_numpy(zero_copy_only=False) for k in ("id", "joined", "block"))
+            groups, sets = groups.copy(), [s.values.to_numpy(zero_copy_only=False) for s in rows.field("set")]
+            size, signatures = np.array([len(s) for s in sets]), _matrix(rows.field("signature"))
             found = []
             for i in range(len(ids)):
-                may = (hubs != hubs[i]) & (100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i]))
+                may = (groups != groups[i]) & (100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i]))
                 may &= (ids > ids[i]) if one == other else (block == other) & (block[i] == one)
                 far = np.flatnonzero(may)
                 far = far[_survivors(signatures, np.full(len(far), i), far, percent / 100)]
-                if len(far):
-                    same = signatures[far, : BANDS * BAND_ROWS] == signatures[i, : BANDS * BAND_ROWS]
-                    first = same.reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1)
-                    found += [{"a": int(ids[i]), "b": int(ids[j])} for j in far[first == band]]
+                if not len(far):
+                    continue
+                same = signatures[far, : BANDS * BAND_ROWS] == signatures[i, : BANDS * BAND_ROWS]
+                first = same.reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1)
+                for j in far[first == band]:
+                    if groups[i] == groups[j]:
+                        continue
+                    common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if 100 * common >= percent * (size[i] + size[j] - common):
+                        found.append({"a": int(ids[i]), "b": int(ids[j])})
+                        groups[groups == groups[j]] = groups[i]
             out.append(found)
         return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
-    return pairs
+    return F.arrow_udf(links, "array<struct<a:bigint,b:bigint>>")
+
+
+def _sets_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """(id, set): the full shingle sets of the given ids."""
+    wanted = texts.join(ids.select("id").distinct(), "id", "left_semi")
+    return wanted.select("id", F.arrow_udf(_shingle_set, "array<bigint>")("text").alias("set")).distinct()
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full shingle sets have ``100 * intersection >= percent * union``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = texts.join(wanted, "id", "left_semi").select("id", F.arrow_udf(_shingle_set, "array<bigint>")("text").alias("set")).distinct()
+    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), texts)
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b"
     )
@@ -227,33 +238,29 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, key: str = "doc_id
     )
     by_hub = keep(_confirm(keep(probable), texts, percent))
 
-    # Classes that one hub has joined need no comparison with each other.
+    # Classes that one hub has joined need no comparison with each other, nor any with the hub.
     joined = by_hub.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("joined"))
-    settled = members.drop("hub").join(joined, "id", "left").withColumn("hub", F.coalesce("joined", "id")).drop("joined")
-    open_buckets = settled.groupBy("band", "value").agg(
-        F.min("hub").alias("least"), F.max("hub").alias("most")
-    ).filter("least <> most").select("band", "value")
+    others = members.filter("id <> hub").join(joined, "id", "left").withColumn("joined", F.coalesce("joined", "id"))
+    apart = others.groupBy("band", "value").agg(F.min("joined").alias("least"), F.max("joined").alias("most"))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    block = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    dealt = (
-        settled.join(open_buckets, ["band", "value"], "left_semi")
-        .withColumn("block", block)
+    dealt = keep(
+        others.join(apart.filter("least <> most"), ["band", "value"], "left_semi")
+        .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-        .join(linkable.select("id", "signature", "n_shingles"), "id")
+        .select("band", "value", "left", "right", "id", "joined", "block")
     )
-    member = F.struct("id", "hub", "block", "n_shingles", "signature")
-    compared = (
-        dealt.groupBy("band", "value", "left", "right")
+    member = F.struct("id", "joined", "block", "signature", "set")
+    between = (
+        dealt.join(signatures, "id")
+        .join(_sets_of(dealt, texts), "id")
+        .groupBy("band", "value", "left", "right")
         .agg(F.collect_list(member).alias("members"))
-        .select(F.explode(_pairs_of_block(percent)("band", "left", "right", "members")).alias("p"))
-        .select(F.least("p.a", "p.b").alias("a"), F.greatest("p.a", "p.b").alias("b"))
-        .distinct()
-        .join(by_hub, ["a", "b"], "left_anti")
+        .select(F.explode(_links_of_block(percent)("band", "left", "right", "members")).alias("link"))
+        .select("link.a", "link.b")
     )
-    others = _confirm(keep(compared), texts, percent)
 
-    links = keep(by_hub.unionByName(others))
+    links = keep(by_hub.unionByName(between))
     ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     labels = connected_components(docs.sparkSession, ends, links)
     groups = classes.select("set_a", "set_b", F.col("class_id").alias("id")).join(labels, "id", "left").select(
