@@ -1,11 +1,13 @@
 """Counting the tokens of whole texts exactly as a tokenizer's own library does.
 
+A byte-level BPE tokenizer is fully described by its vocabulary in merge order,
+so ordinary texts are encoded from that by the faster of two public encoders.
+
 White space never joins the characters before it in one token, nor does a
 sentence mark join the letter or digit before it.  So a text may be cut before
 white space that follows another character, and before a mark that follows a
 letter or digit, and the parts have together the tokens of the whole: such a
-place is a stable boundary.  Short parts recur constantly, so their counts are
-remembered.
+place is a stable boundary.
 
 A huge text is encoded in overlapping chunks with offsets.  A chunk may begin or
 end inside a token, so its tokens count only between two places that both
@@ -15,20 +17,22 @@ An overlap without such a place is widened until there is one.
 
 from __future__ import annotations
 
+import json
 import re
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Texts of more characters are encoded in chunks of so many, with an overlap.
 CHUNK, OVERLAP = 65_536, 256
-#: Parts of texts whose counts a worker remembers; it starts afresh beyond.
-REMEMBERED = 800_000
+#: How byte-level BPE splits a text into the stretches that it merges within.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _STABLE = re.compile(r"(?<=\S)(?=\s)|(?<=[^\W_])(?=[,.;:!?])")
 
@@ -49,36 +53,40 @@ def load_tokenizer(definition: str, *control: str) -> Tokenizer:
     return tokenizer
 
 
-class PartCounter:
-    """Counts tokens of texts by their parts between stable boundaries, remembering the parts' counts."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-        self.counts: dict[str, int] = {}
-
-    def __call__(self, text: str) -> int:
-        parts = _STABLE.split(text)
-        try:
-            return sum([self.counts[p] for p in parts])
-        except KeyError:
-            if len(self.counts) > REMEMBERED:
-                self.counts.clear()
-            fresh = [p for p in set(parts) if p not in self.counts]
-            encoded = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-            self.counts.update(zip(fresh, map(len, encoded)))
-            return sum([self.counts[p] for p in parts])
+def _byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself if printable, else one from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
 @lru_cache(maxsize=4)
-def part_counter(definition: str) -> PartCounter:
-    return PartCounter(load_tokenizer(definition))
+def fast_encoder(definition: str) -> tiktoken.Encoding | None:
+    """An equal encoder for a plain byte-level BPE definition, or None for any other kind."""
+    kind = json.loads(definition)
+    model, before = kind["model"], kind["pre_tokenizer"] or {}
+    plain = model["type"] == "BPE" and not model.get("ignore_merges") and not model.get("dropout") and not kind["normalizer"]
+    if not plain or before.get("type") != "ByteLevel" or before["add_prefix_space"] or not before.get("use_regex", True):
+        return None
+    vocabulary, merges = model["vocab"], model["merges"]
+    merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in merges]
+    numbers = [vocabulary[token] for token in merged]
+    if numbers != sorted(numbers):
+        return None
+    added = {t["content"]: t["id"] for t in kind["added_tokens"]}
+    letters = _byte_letters()
+    ranks = {bytes(letters[c] for c in token): n for token, n in vocabulary.items() if token not in added}
+    return tiktoken.Encoding("definition", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def count_text(definition: str, text: str) -> int:
     """The tokens of one text, whatever its length."""
     if len(text) > CHUNK:
         return count_spliced(load_tokenizer(definition), text)
-    return part_counter(definition)(text)
+    fast = fast_encoder(definition)
+    if fast:
+        return len(fast.encode(text, allowed_special="all"))
+    return len(load_tokenizer(definition).encode(text, add_special_tokens=False))
 
 
 def _starts(tokenizer: Tokenizer, text: str, low: int, high: int) -> np.ndarray:
