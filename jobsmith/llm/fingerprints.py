@@ -107,7 +107,7 @@ def fingerprint(text: Column | str) -> Column:
         return F.filter(ordered, lambda v, i: F.coalesce(opens_bin(v, i), F.lit(True)))
 
     binned = _with(F.sort_array(_with(words, _shingles)), least)
-    packed = _with(binned, lambda v: _with(_fill(v), _pack))
+    packed = _with(binned, lambda v: F.when(v.isNotNull(), _with(_fill(v), _pack)))
     return _with(packed, lambda p: F.coalesce(p, F.array().cast("array<bigint>")))
 
 

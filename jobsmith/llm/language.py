@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsmith.llm.tables import Steps
+from jobsmith.llm.words import mix
 
 #: Labelled documents per language that the piece probabilities are learned from, about.
 SAMPLE = 1000
@@ -29,7 +30,9 @@ ROUNDS = 2
 #: Added to every piece's count, so that no piece is impossible.
 SMOOTHING = 0.05
 #: Words whose scores a worker remembers; it starts afresh beyond.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
+#: Letters of the longest words that are scored together; longer ones could underflow and go one by one.
+TOGETHER = 36
 
 UNKNOWN = "und"
 _WORD = re.compile(r"[^\W\d_]+")
@@ -107,37 +110,83 @@ class LanguageModel:
 
 
 class WordScores:
-    """Log-probabilities of words in every language, remembered from text to text."""
+    """Log-probabilities of words in every language, remembered from text to text.
+
+    New words are scored together: the forward algorithm advances one letter at
+    a time over all of them.
+    """
 
     def __init__(self, model: LanguageModel):
         self.model, self.segmenter = model, Segmenter(model.pieces)
+        nothing = np.zeros(len(model.languages))
+        self.probabilities = np.vstack([np.array(model.probabilities).T, nothing])  # the last row: no such piece
+        hashes = np.array([self._hashes(piece, len(piece))[-1][0] for piece in model.pieces], np.uint64)
+        self.order = np.argsort(hashes)
+        self.hashes = hashes[self.order]
+        self.known = np.zeros(1 << 20, dtype=bool)
+        self.known[(hashes >> np.uint64(44)).astype(np.int64)] = True
         self.places: dict[str, int] = {}
-        self.scores = np.empty((1024, len(model.languages)))
-
-    def _add(self, word: str) -> None:
-        place = len(self.places)
-        if place == len(self.scores):
-            self.scores = np.concatenate([self.scores, np.empty_like(self.scores)])
-        edges = self.segmenter.edges(word)
-        for k, p in enumerate(self.model.probabilities):
-            alpha, scale = forward(edges, p)
-            self.scores[place, k] = math.log(alpha[-1]) + scale[-1]
-        self.places[word] = place
-
-    def text(self, words: list[str]) -> np.ndarray:
-        try:
-            at = [self.places[w] for w in words]
-        except KeyError:
-            if len(self.places) > REMEMBERED:
-                self.places.clear()
-            for word in words:
-                if word not in self.places:
-                    self._add(word)
-            at = [self.places[w] for w in words]
-        return self.scores[at].sum(axis=0)
-
-
-@lru_cache(maxsize=2)
+        self.scores = np.empty((0, len(model.languages)))
+
+    @staticmethod
+    def _hashes(text: str, longest: int) -> list[np.ndarray]:
+        """Per length, the hashes of the substrings of that length, by their start."""
+        letters = mix(np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64) + np.uint64(1))
+        out = [letters]
+        for size in range(1, min(longest, len(text))):
+            out.append(mix(out[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + letters[size:]))
+        return out
+
+    def _pieces(self, text: str) -> np.ndarray:
+        """(length - 1, start) -> piece number, or -1."""
+        found = np.full((self.segmenter.longest, len(text)), -1, dtype=np.int32)
+        for row, hashes in zip(found, self._hashes(text, self.segmenter.longest)):
+            may = np.flatnonzero(self.known[(hashes >> np.uint64(44)).astype(np.int64)])
+            at = np.minimum(np.searchsorted(self.hashes, hashes[may]), len(self.hashes) - 1)
+            right = self.hashes[at] == hashes[may]
+            row[may[right]] = self.order[at[right]]
+        return found
+
+    def _score(self, words: list[str]) -> np.ndarray:
+        """Log-probabilities of words of at most ``TOGETHER`` letters, the longest first."""
+        sizes = np.array([len(w) + 1 for w in words])
+        first = np.cumsum(sizes) - sizes
+        pieces = self._pieces("".join("▁" + w for w in words))
+        alpha = np.zeros((sizes[0] + 1, len(words), len(self.model.languages)))
+        alpha[0] = 1
+        for end in range(1, sizes[0] + 1):
+            n = int(np.searchsorted(-sizes, -end, "right"))  # words that reach so far
+            for size in range(1, min(end, len(pieces)) + 1):
+                piece = pieces[size - 1, first[:n] + end - size]
+                some = np.flatnonzero(piece >= 0)
+                alpha[end, some] += alpha[end - size, some] * self.probabilities[piece[some]]
+            other = np.flatnonzero(alpha[end, :n, 0] == 0)
+            alpha[end, other] = alpha[end - 1, other] * self.probabilities[self.segmenter.other]
+        return np.log(alpha[sizes, np.arange(len(words))])
+
+    def _add(self, words: set[str]) -> None:
+        short = sorted((w for w in words if len(w) <= TOGETHER), key=len, reverse=True)
+        scores = [self.scores]
+        if short:
+            scores.append(self._score(short))
+        long = [w for w in words if len(w) > TOGETHER]
+        for word in long:
+            ends = [forward(self.segmenter.edges(word), p) for p in self.model.probabilities]
+            scores.append(np.array([[math.log(alpha[-1]) + scale[-1] for alpha, scale in ends]]))
+        self.places.update(zip(short + long, range(len(self.places), len(self.places) + len(words))))
+        self.scores = np.concatenate(scores)
+
+    def texts(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """The log-probability of each text's words in every language."""
+        if len(self.places) > REMEMBERED:
+            self.places, self.scores = {}, self.scores[:0]
+        fresh = {word for words in texts for word in words if word not in self.places}
+        if fresh:
+            self._add(fresh)
+        return [self.scores[[self.places[w] for w in words]].sum(axis=0) for words in texts]
+
+
+@lru_cache(maxsize=1)
 def word_scores(model: LanguageModel) -> WordScores:
     return WordScores(model)
 
@@ -146,14 +195,14 @@ def _identifier(model: LanguageModel):
     def identify(texts: pa.Array) -> pa.Array:
         scores = word_scores(model)
         out = []
-        for text in texts:
-            words = _WORD.findall((text.as_py() or "").lower())
-            if not words or not model.languages:
-                out.append(dict(lang=UNKNOWN, score=0.0))
-                continue
-            fit = scores.text(words)
-            best = int(fit.argmax())
-            out.append(dict(lang=model.languages[best], score=float(1 / np.exp(fit - fit[best]).sum())))
+        for low in range(0, len(texts), 200):
+            split = [_WORD.findall((text.as_py() or "").lower()) for text in texts[low : low + 200]]
+            for words, fit in zip(split, scores.texts(split)):
+                if not words or not model.languages:
+                    out.append(dict(lang=UNKNOWN, score=0.0))
+                    continue
+                best = int(fit.argmax())
+                out.append(dict(lang=model.languages[best], score=float(1 / np.exp(fit - fit[best]).sum())))
         return pa.array(out, pa.struct([("lang", pa.string()), ("score", pa.float64())]))
 
     return identify

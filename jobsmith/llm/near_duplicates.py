@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsmith.llm.tables import Steps
-from jobsmith.llm.words import hash_words, mix, shingle_hashes
+from jobsmith.llm.words import hash_words, in_slices, mix, shingle_hashes
 from jobsmith.operators.graph import connected_components
 
 WORDS_PER_SHINGLE = 5
@@ -184,7 +184,7 @@ def _links_of_block(percent: int):
 def _sets_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
     """(id, set): the full shingle sets of the given ids."""
     wanted = texts.join(ids.select("id").distinct(), "id", "left_semi")
-    return wanted.select("id", F.arrow_udf(_shingle_set, "array<bigint>")("text").alias("set")).distinct()
+    return wanted.select("id", F.arrow_udf(in_slices(_shingle_set), "array<bigint>")("text").alias("set")).distinct()
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -212,7 +212,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, key: str = "doc_id
     """
     keep = Steps(docs, "near_duplicates")
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    signed = keep(texts.select("id", F.arrow_udf(_sign, _SIGNED)("text").alias("s")).select("id", "s.*"))
+    signed = keep(texts.select("id", F.arrow_udf(in_slices(_sign), _SIGNED)("text").alias("s")).select("id", "s.*"))
     classes = keep(
         signed.filter("n_shingles > 0")
         .groupBy("set_a", "set_b")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsmith.llm.tables import Steps
-from jobsmith.llm.words import NOT_ALPHANUMERIC, hash_words, mix
+from jobsmith.llm.words import NOT_ALPHANUMERIC, hash_words, in_slices, mix
 
 #: Labelled documents of each class that the model is fitted on, at most about.
 SAMPLE = 4000
@@ -97,7 +97,7 @@ def score_toxicity(text: Column | str, model: ToxicityModel) -> Column:
             np.add.at(total, at, model.weights[term])
         return pa.array(1 / (1 + np.exp(-np.clip(total, -500, 500))))
 
-    return F.arrow_udf(score, "double")(text)
+    return F.arrow_udf(in_slices(score), "double")(text)
 
 
 def label_probabilities(votes: np.ndarray, labels: np.ndarray, rounds: int = 10) -> np.ndarray:
@@ -144,7 +144,7 @@ def learn_toxicity(labelled: DataFrame, sample: int = SAMPLE, text: str = "text"
     many = {r["toxic"]: r["n"] for r in drawn.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(many) < 2:
         return nothing
-    seen = drawn.select("toxic", F.explode(F.arrow_udf(_terms, "array<bigint>")("text")).alias("term"))
+    seen = drawn.select("toxic", F.explode(F.arrow_udf(in_slices(_terms), "array<bigint>")("text")).alias("term"))
     counts = seen.groupBy("term").agg(F.sum("toxic").alias("t"), F.count("*").alias("n"))
     odds = F.log((F.col("t") + 0.5) / (many[1] + 1)) - F.log((F.col("n") - F.col("t") + 0.5) / (many[0] + 1))
     telling = counts.filter(F.col("t") >= LEAST_TEXTS).withColumn("odds", odds).filter("odds > 2")
@@ -153,7 +153,7 @@ def learn_toxicity(labelled: DataFrame, sample: int = SAMPLE, text: str = "text"
     if not len(terms):
         return nothing
 
-    present = F.arrow_udf(_features(terms), "array<double>")("text")
+    present = F.arrow_udf(in_slices(_features(terms)), "array<double>")("text")
     patterns = F.array(*(F.col("text").rlike(p).cast("double") for p in PATTERNS))
     voted = drawn.select("toxic", present.alias("features"), patterns.alias("patterns")).toPandas()
     features, labels = np.stack(voted["features"]), voted["toxic"].to_numpy()

@@ -8,6 +8,7 @@ task of every run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -45,6 +46,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def in_slices(use: Callable[[pa.Array], pa.Array], rows: int = 500) -> Callable[[pa.Array], pa.Array]:
+    """``use`` applied to few texts at a time, so that its working arrays stay small."""
+
+    def sliced(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([use(texts.slice(at, rows)) for at in range(0, max(len(texts), 1), rows)])
+
+    return sliced
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All UTF-8 bytes of a string column, and where each text starts (one more entry at the end)."""
     texts = texts.cast(pa.large_string()).fill_null("")
