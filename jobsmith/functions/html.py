@@ -157,15 +157,12 @@ class PostingPageParser(HTMLParser):
 
 
 def parse_page(html: str | None) -> dict | None:
-    """Fields and links of one page; None for a NULL page or one that breaks the parser."""
+    """Fields and links of one page; None for a NULL page."""
     if html is None:
         return None
     parser = PostingPageParser()
-    try:
-        parser.feed(html)
-        parser.close()
-    except Exception:
-        return None
+    parser.feed(html)
+    parser.close()
     return parser.result()
 
 

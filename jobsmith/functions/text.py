@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word is a run of Unicode letters, marks or digits.
-NON_WORD = r"[^\p{L}\p{M}\p{N}]+"
+# A word is a run of Unicode letters, marks or decimal digits.
+NON_WORD = r"[^\p{L}\p{M}\p{Nd}]+"
 
 
 def words(text: Column) -> Column:

@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from jobsmith.session import run_folder
 
-MAX_ROUNDS = 10_000
-
 
 class _Rounds:
     """Writes each round's table to its own folder of one run and reads it back."""
@@ -41,17 +39,18 @@ def reachable(spark: SparkSession, start: DataFrame, edges: DataFrame) -> DataFr
     ``start`` has a ``url`` column; ``edges`` has ``src`` and ``dst``.
     """
     keep = _Rounds(spark, "reachable")
+    edges = keep(edges.select("src", "dst"))  # read once per hop, so never derived anew
     reached = keep(start.select("url").distinct().withColumn("hops", F.lit(0)))
     frontier = reached
     hops = 0
-    while hops < MAX_ROUNDS:
+    while True:
         hops += 1
         step = frontier.join(edges, frontier["url"] == edges["src"]).select(F.col("dst").alias("url")).distinct()
         fresh = step.join(reached, "url", "left_anti").withColumn("hops", F.lit(hops))
         fresh = keep(fresh)
         if fresh.isEmpty():
             break
-        reached = keep(reached.unionByName(fresh))
+        reached = reached.unionByName(fresh)
         frontier = fresh
     return reached
 
@@ -115,9 +114,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")
     )
     current = keep(pairs.distinct())
-    for _ in range(MAX_ROUNDS):
-        if _is_star_forest(current):
-            break
+    while not _is_star_forest(current):
         large = keep(_large_star(_both_ways(current)))
         current = keep(_small_star(_both_ways(large)))
     # Every component is now a star around its least id: a node's label is its

@@ -49,7 +49,7 @@ def _text_stages(prefix: str = "") -> list:
     return [
         RegexTokenizer(inputCol="_text", outputCol="_tok", pattern=NON_WORD, toLowercase=True),
         HashingTF(inputCol="_tok", outputCol="_tf", numFeatures=HASH_FEATURES),
-        IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=2),
+        IDF(inputCol="_tf", outputCol="_tfidf"),
     ]
 
 
@@ -229,9 +229,7 @@ def posting_topic_clusters(postings: DataFrame, k: int = 12, seed: int = 11) ->
     model = Pipeline(stages=stages).fit(base)
     scored = model.transform(base)
     assigned = scored.select("source_partition", "source_offset", F.col("_topic").cast("int").alias("topic"))
-    terms = scored.select(F.col("_topic").cast("int").alias("topic"), F.explode("_tok").alias("term")).filter(
-        F.length("term") > 2
-    )
+    terms = scored.select(F.col("_topic").cast("int").alias("topic"), F.explode("_tok").alias("term"))
     counts = terms.groupBy("topic", "term").agg(F.count(F.lit(1)).alias("n"))
     # Per-topic vocabulary is bounded by the language, not by the number of postings.
     rn = F.row_number().over(Window.partitionBy("topic").orderBy(F.col("n").desc(), F.col("term")))

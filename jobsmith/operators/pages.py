@@ -82,7 +82,7 @@ def expand_frontier(
     first_url = fill_template(template, F.col("r"), F.col("b"), F.lit(1))
     wanted = active.withColumn("_url", first_url)
     # Only fetches of the seeds' first pages are grouped, never the whole crawl.
-    candidates = ok_pages(pages).join(wanted.select("_url"), F.col("url") == F.col("_url"), "left_semi")
+    candidates = pages.filter(F.col("status") == 200).join(wanted.select("_url"), F.col("url") == F.col("_url"), "left_semi")
     fetched = latest_fetch(candidates.select("url", "page_id", "fetched_at", "html"), cols=("html",))
     counts = wanted.join(fetched, wanted["_url"] == fetched["url"], "left").select(
         "r", "b", F.when(F.col("html").isNotNull(), page_count(F.col("html"), default)).otherwise(default).alias("_n")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,17 +28,11 @@ def build_session(master: str | None = None, app_name: str = "jobsmith", conf: d
 def shared_root(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints and intermediate tables.
 
-    It is ``spark.checkpoint.dir`` when set.  Only a local-mode session without
-    that setting gets a fresh temporary folder of its own; a cluster must name one.
+    It is ``spark.checkpoint.dir`` when set, else the session's warehouse, which
+    a cluster shares as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="jobsmith-")
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from jobsmith.operators.curate import curate, with_curated_fields
@@ -63,10 +64,7 @@ def write_changelog(
 
 def changelog_state(spark: SparkSession, path: str, keys: tuple[str, ...], schema) -> DataFrame:
     """Current state of a changelog: per key, the row of the newest batch."""
-    try:
-        log = spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    log = spark.read.schema(T.StructType([*schema.fields, T.StructField("_epoch", T.LongType())])).parquet(path)
     values = [c for c in log.columns if c not in (*keys, "_epoch")]
     newest = F.max_by(F.struct(*values), F.col("_epoch")).alias("_v")
     return log.groupBy(*keys).agg(newest).select(*keys, "_v.*")
