@@ -287,6 +287,9 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id"
     groups = Steps(docs, "near_duplicates")(near_duplicate_groups(docs, percent, key, text))
     dropped = groups.filter(f"not kept and `{key}` is not null").select(key).distinct()
     repeated = groups.filter(f"kept and `{key}` is not null").groupBy(key).count().filter("count > 1").select(key)
-    kept = docs.join(dropped, key, "left_anti").select(docs.columns)
+    # Whole texts move once, by the same plan at every size.
+    kept = docs.join(dropped.hint("merge"), key, "left_anti").select(docs.columns)
+    if repeated.isEmpty():
+        return kept
     single = kept.join(repeated, key, "left_anti").select(docs.columns)
     return single.unionByName(kept.join(repeated, key, "left_semi").select(docs.columns).dropDuplicates([key]))
