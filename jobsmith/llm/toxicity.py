@@ -165,10 +165,9 @@ def learn_toxicity(labelled: DataFrame, sample: int = SAMPLE, text: str = "text"
 
     # Each text teaches both classes, by its probability, and weighs as its class does among all labels.
     weigh = np.where(labels > 0, sizes[1] / many[1], sizes[0] / many[0])
-    voted = voted.drop(columns=["toxic", "patterns"]).assign(features=list(features))
-    rows = [voted.assign(label=float(c), weight=weigh * (posterior if c else 1 - posterior)) for c in (0, 1)]
-    spark = labelled.sparkSession
-    taught = spark.createDataFrame(rows[0]).unionByName(spark.createDataFrame(rows[1])).filter("weight > 1e-6")
+    rows = list(zip(features.tolist(), (weigh * posterior).tolist(), (weigh * (1 - posterior)).tolist()))
+    both = labelled.sparkSession.createDataFrame(rows, "features array<double>, toxic double, clean double")
+    taught = both.select("features", F.posexplode(F.array("clean", "toxic")).alias("label", "weight")).filter("weight > 1e-6")
     fit = LogisticRegression(maxIter=60, regParam=1e-5, standardization=False, weightCol="weight").fit(
         keep(taught).select(array_to_vector("features").alias("features"), "label", "weight")
     )
