@@ -181,3 +181,55 @@ def page_fields(html: Column) -> Column:
     """Struct of title, header box flag, header texts, description, links and job links."""
     udf = F.pandas_udf(_parse_series, returnType=PAGE_SCHEMA).asNondeterministic()
     return udf(html)
+
+
+class _SpanFinder(HTMLParser):
+    """Finds where the inner HTML of the first span with an id starts and ends."""
+
+    def __init__(self, html: str, span_id: str):
+        super().__init__(convert_charrefs=True)
+        self.html, self.span_id = html, span_id
+        self.start = self.end = None
+        self.depth = 0
+        self.feed(html)
+        self.close()
+
+    def _position(self) -> int:
+        line, column = self.getpos()
+        at = 0
+        for _ in range(line - 1):
+            at = self.html.index("\n", at) + 1
+        return at + column
+
+    def handle_starttag(self, tag, attrs):
+        if tag != "span" or self.end is not None:
+            return
+        if self.start is not None:
+            self.depth += 1
+        elif dict(attrs).get("id") == self.span_id:
+            self.start = self._position() + len(self.get_starttag_text())
+
+    def handle_endtag(self, tag):
+        if tag != "span" or self.start is None or self.end is not None:
+            return
+        if self.depth:
+            self.depth -= 1
+        else:
+            self.end = self._position()
+
+
+def inner_span(html: str | None, span_id: str) -> str | None:
+    """Inner HTML of the first span with the id, up to the page's end if never closed; None without one."""
+    if html is None or span_id not in html:
+        return None
+    found = _SpanFinder(html, span_id)
+    return None if found.start is None else html[found.start : found.end]
+
+
+def span_html(html: Column, span_id: str) -> Column:
+    """Inner HTML of each page's first span with the id."""
+
+    def spans(pages: pd.Series) -> pd.Series:
+        return pd.Series([inner_span(page, span_id) for page in pages], dtype=object)
+
+    return F.pandas_udf(spans, returnType="string")(html)

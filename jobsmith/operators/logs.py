@@ -12,12 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from jobsmith.functions.json import is_json_object, json_object
 from jobsmith.functions.text import utf8_text
-from jobsmith.functions.time import utc_date
-
-# ISO-8601 date-time with seconds, optional fraction, and a zone (Z or +hh:mm).
-ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)$"
+from jobsmith.functions.time import iso_instant, utc_date
 
 LOG_FIELDS = ("level", "logger", "host", "message")
 
@@ -27,6 +26,10 @@ def _string_field(payload: Column, path: str) -> Column:
     return F.when(F.schema_of_variant(node) == "STRING", F.try_variant_get(payload, path, "string"))
 
 
+def _variant(raw: Column, named: T.StructType) -> Column:
+    return F.coalesce(F.try_parse_json(raw), F.to_variant_object(json_object(raw, named)))
+
+
 def bucket_name(event_time: Column, prefix: str = "logs-") -> Column:
     return F.concat(F.lit(prefix), F.date_format(utc_date(event_time), "yyyy.MM.dd"))
 
@@ -35,15 +38,16 @@ def route_logs(envelopes: DataFrame, prefix: str = "logs-") -> DataFrame:
     """Log envelopes -> one routed row per envelope, undecodable ones flagged."""
     raw = utf8_text(F.col("value"))
     step = envelopes.select("partition", "offset", "timestamp", raw.alias("raw"))
-    step = step.select("*", F.json_object_keys("raw").isNotNull().alias("is_json"), F.try_parse_json("raw").alias("_v"))
+    # An object that repeats a name has no variant; its fields are then read by name, the last one counting.
+    named = T.StructType([T.StructField(f, T.StringType()) for f in ("@timestamp", *LOG_FIELDS)])
+    step = step.select("*", is_json_object(F.col("raw")).alias("is_json"), _variant(F.col("raw"), named).alias("_v"))
     stamp = _string_field(F.col("_v"), "$['@timestamp']")
-    parsed_stamp = F.when(stamp.rlike(ISO_WITH_ZONE), stamp.try_cast("timestamp"))
     fields = [F.when(F.col("is_json"), _string_field(F.col("_v"), f"$.{f}")).alias(f) for f in LOG_FIELDS]
     step = step.select(
         "partition",
         "offset",
         "timestamp",
-        F.when(F.col("is_json"), parsed_stamp).alias("_stamp"),
+        F.when(F.col("is_json"), iso_instant(stamp)).alias("_stamp"),
         "is_json",
         *fields,
         "raw",

@@ -1,9 +1,9 @@
 """Encoding postings into keyed JSON envelopes and decoding envelopes back.
 
-Decoding parses each value once with ``from_json`` against the fixed payload
+Decoding parses each value once against the fixed payload
 schema: names are case-sensitive, extra fields are ignored, a non-string JSON
-value in a string field keeps its JSON text, and a value that is not a JSON
-object gives all-NULL fields.  Everything stays row-local, so decoding never
+value in a string field keeps its JSON text, and a value that is not
+exactly one JSON object gives all-NULL fields.  Everything stays row-local, so decoding never
 shuffles and streams as well as it batches.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsmith.schemas import PAYLOAD_NAMES, PAYLOAD_SCHEMA, POSTING_FIELDS
+from jobsmith.functions.json import is_json, json_object
 from jobsmith.functions.text import utf8_text
 
 # Default cap on a serialised value; larger messages are not sent.
@@ -49,7 +50,7 @@ def decode_messages(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     return envelopes.select(
         *keep,
         F.col("key").cast("string").alias("job_key"),
-        F.from_json(F.col("value").cast("string"), PAYLOAD_SCHEMA).alias("_payload"),
+        json_object(F.col("value").cast("string"), PAYLOAD_SCHEMA).alias("_payload"),
         F.col("timestamp").alias("kafka_timestamp"),
     ).select(*keep, "job_key", *[F.col(f"_payload.{n}").alias(n) for n in PAYLOAD_NAMES], "kafka_timestamp")
 
@@ -67,11 +68,9 @@ def bad_value_reason(value: Column) -> Column:
     return (
         F.when(value.isNull(), F.lit("null"))
         .when(F.length(value) == 0, F.lit("empty"))
-        .when(~F.is_valid_utf8(text), F.lit("malformed"))
-        .when(keys.isNotNull() & ~F.arrays_overlap(keys, names), F.lit("no_payload_fields"))
-        .when(keys.isNotNull(), F.lit(None).cast("string"))
-        .when(F.try_parse_json(text).isNotNull(), F.lit("not_object"))
-        .otherwise(F.lit("malformed"))
+        .when(~F.is_valid_utf8(text) | ~is_json(text), F.lit("malformed"))
+        .when(keys.isNull(), F.lit("not_object"))
+        .when(~F.arrays_overlap(keys, names), F.lit("no_payload_fields"))
     )
 
 

@@ -1,10 +1,10 @@
 """Crawl stages over stored page fetches: frontier, extraction, links and coverage.
 
 The crawler's browser work is replaced by a table of stored fetches
-(``page_id, url, fetched_at, status, html``).  Listing-page counts come from a
-JVM regular expression; posting fields and links come from one pass of the
-HTML parser UDF per page.  Seeds are a small configuration table, but no join
-here forces a broadcast: adaptive execution picks one from measured sizes.
+(``page_id, url, fetched_at, status, html``).  Listing-page counts,
+posting fields and links come from the HTML parser.  Seeds are a small
+configuration table, but no join here forces a broadcast: adaptive execution
+picks one from measured sizes.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsmith.functions import fields as R
-from jobsmith.functions.html import page_fields
+from jobsmith.functions.html import page_fields, span_html
 from jobsmith.functions.time import utc_date
 from jobsmith.rules import DEFAULT_RULES, Rules
 from jobsmith.schemas import POSTING_FIELDS
@@ -23,9 +23,10 @@ from jobsmith.schemas import POSTING_FIELDS
 LISTING_TEMPLATE = "https://tuyendung.example/viec-lam-c{r}c{b}?page={page_number}&category_family={r}~{b}&sort=new"
 POSTING_PREFIX = "https://tuyendung.example/viec-lam/"
 DEFAULT_PAGE_COUNT = 200
+PAGE_BLOCK = 10_000
 
-# Inner HTML of the first span with id job-listing-paginate-text.
-PAGINATE_SPAN = r"""(?is)<span\b[^>]*\bid\s*=\s*["']?job-listing-paginate-text["']?[^>]*>(.*?)</span>"""
+# Id of the span that states the page count.
+PAGINATE_SPAN = "job-listing-paginate-text"
 PAGE_COUNT = r"/&nbsp;\s*(\d+)"
 
 
@@ -57,8 +58,7 @@ def template_regex(template: str) -> tuple[str, dict[str, int]]:
 
 def page_count(html: Column, default: int = DEFAULT_PAGE_COUNT) -> Column:
     """Page count from the pagination span; the default when it or its number is missing."""
-    inner = F.regexp_extract(html, PAGINATE_SPAN, 1)
-    digits = F.regexp_extract(inner, PAGE_COUNT, 1)
+    digits = F.regexp_extract(span_html(html, PAGINATE_SPAN), PAGE_COUNT, 1)
     return F.coalesce(digits.try_cast("int"), F.lit(default))
 
 
@@ -85,9 +85,15 @@ def expand_frontier(
     candidates = pages.filter(F.col("status") == 200).join(wanted.select("_url"), F.col("url") == F.col("_url"), "left_semi")
     fetched = latest_fetch(candidates.select("url", "page_id", "fetched_at", "html"), cols=("html",))
     counts = wanted.join(fetched, wanted["_url"] == fetched["url"], "left").select(
-        "r", "b", F.when(F.col("html").isNotNull(), page_count(F.col("html"), default)).otherwise(default).alias("_n")
+        "r", "b", page_count(F.col("html"), default).alias("_n")
     )
-    rows = counts.filter(F.col("_n") >= 1).select("r", "b", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("page_number"))
+    # Numbered in blocks, so that a count near the int limit never becomes one array.
+    last = F.col("_n").cast("long")
+    blocks = counts.filter("_n >= 1").select(
+        "r", "b", last.alias("_last"), F.explode(F.sequence(F.lit(1).cast("long"), last, F.lit(PAGE_BLOCK).cast("long"))).alias("_from")
+    )
+    pages_of_block = F.sequence("_from", F.least(F.col("_from") + PAGE_BLOCK - 1, "_last"))
+    rows = blocks.select("r", "b", F.explode(pages_of_block).cast("int").alias("page_number"))
     return rows.select("r", "b", "page_number", fill_template(template, F.col("r"), F.col("b"), F.col("page_number")).alias("url"))
 
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from jobsmith.functions.json import is_json, json_objects
 from jobsmith.schemas import POSTING_FIELDS, RAW_POSTING_SCHEMA
 
 
@@ -26,12 +26,6 @@ def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _valid_json(body: Column) -> Column:
-    return F.json_object_keys(body).isNotNull() | F.json_array_length(body).isNotNull() | F.try_parse_json(
-        body
-    ).isNotNull()
-
-
 def _is_blank(body: Column) -> Column:
     return F.regexp_replace(body, r"\s+", "") == ""
 
@@ -43,22 +37,13 @@ def _object_fields(obj_text: Column) -> list[Column]:
 
 def parse_archive(files: DataFrame) -> DataFrame:
     """(file_name, body) rows -> one posting row per archived object."""
-    valid = files.filter(~_is_blank(F.col("body")) & _valid_json(F.col("body")))
-    elements = valid.select(
-        "file_name",
-        F.explode(
-            F.when(
-                F.json_object_keys("body").isNotNull(), F.array(F.col("body"))
-            ).otherwise(F.from_json(F.col("body"), T.ArrayType(T.StringType())))
-        ).alias("_obj"),
-    )
-    objects = elements.filter(F.json_object_keys("_obj").isNotNull())
+    objects = files.select("file_name", F.explode(json_objects(F.col("body"))).alias("_obj"))
     return objects.select("file_name", *_object_fields(F.col("_obj")))
 
 
 def corrupt_files(files: DataFrame) -> DataFrame:
     """Non-empty files that are not valid JSON; they are reported, never touched."""
-    return files.filter(~_is_blank(F.col("body")) & ~_valid_json(F.col("body"))).select("file_name")
+    return files.filter(~_is_blank(F.col("body")) & ~is_json(F.col("body"))).select("file_name")
 
 
 def append_archive(postings: DataFrame, folder: str) -> None:
