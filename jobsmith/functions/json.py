@@ -9,6 +9,8 @@ not JSON.  Repeated names are allowed; the last one counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,10 +19,15 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LENGTH = "_length_of_text"
 
 
+def _parsed_once(values: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of ``values``, which a lambda's variable holds, so that naming them again parses nothing again."""
+    return F.get(F.transform(F.array(values), result), 0)
+
+
 def is_json(text: Column) -> Column:
     """True when ``text`` is one JSON value of any kind; NULL text gives false."""
     values = F.from_json(F.concat(F.lit("["), text, F.lit(","), F.length(text), F.lit("]")), "array<string>", STRICT)
-    whole = (F.size(values) == 2) & (F.get(values, 1) == F.length(text).cast("string"))
+    whole = _parsed_once(values, lambda v: (F.size(v) == 2) & (F.get(v, 1) == F.length(text).cast("string")))
     return F.coalesce(whole, F.lit(False))
 
 
@@ -33,7 +40,9 @@ def json_object(text: Column, schema: T.StructType) -> Column:
     element = T.StructType([*schema.fields, T.StructField(_LENGTH, T.IntegerType())])
     end = F.concat(F.lit(f',{{"{_LENGTH}":'), F.length(text), F.lit("}]"))
     values = F.from_json(F.concat(F.lit("["), text, end), T.ArrayType(element), STRICT)
-    return F.when((F.size(values) == 2) & (F.get(values, 1)[_LENGTH] == F.length(text)), F.get(values, 0))
+    return _parsed_once(
+        values, lambda v: F.when((F.size(v) == 2) & (F.get(v, 1)[_LENGTH] == F.length(text)), F.get(v, 0))
+    )
 
 
 def json_objects(text: Column) -> Column:

@@ -93,7 +93,9 @@ def expand_frontier(
         "r", "b", last.alias("_last"), F.explode(F.sequence(F.lit(1).cast("long"), last, F.lit(PAGE_BLOCK).cast("long"))).alias("_from")
     )
     pages_of_block = F.sequence("_from", F.least(F.col("_from") + PAGE_BLOCK - 1, "_last"))
-    rows = blocks.select("r", "b", F.explode(pages_of_block).cast("int").alias("page_number"))
+    rows = blocks.select("r", "b", F.explode(pages_of_block).alias("_number")).withColumn(
+        "page_number", F.col("_number").cast("int")
+    )
     return rows.select("r", "b", "page_number", fill_template(template, F.col("r"), F.col("b"), F.col("page_number")).alias("url"))
 
 
