@@ -1,7 +1,7 @@
 """Learned models over distinct postings, trained and applied with Spark ML.
 
 Features are hashed word counts (TF-IDF) of the cleaned title and the
-description, plus one-hot categorical columns; hashing keeps the feature
+description, plus hashed categorical columns; hashing keeps the feature
 space fixed whatever the vocabulary size, so training scales with rows, not
 words.  Held-out rows are chosen by a hash of the posting content, so the
 split is repeatable and independent of partitioning.
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IDF, Normalizer, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, IDF, Normalizer, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +27,8 @@ from jobsmith.schemas import POSTING_FIELDS
 log = logging.getLogger(__name__)
 
 HASH_FEATURES = 1 << 14
+CATEGORY_FEATURES = 1 << 10
+CATEGORY_VECTOR = "_categories"
 
 
 def holdout_flag(folds: int = 5) -> Column:
@@ -53,13 +55,9 @@ def _text_stages(prefix: str = "") -> list:
     ]
 
 
-def _categorical_stages(cols: tuple[str, ...]) -> tuple[list, list[str]]:
-    idx = [f"_{c}_idx" for c in cols]
-    vec = [f"_{c}_vec" for c in cols]
-    return [
-        StringIndexer(inputCols=list(cols), outputCols=idx, handleInvalid="keep"),
-        OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep"),
-    ], vec
+def _categorical_stages(cols: tuple[str, ...]) -> list:
+    """Categories hashed into a fixed width: places and company sizes are free text without a bound."""
+    return [FeatureHasher(inputCols=list(cols), outputCol=CATEGORY_VECTOR, numFeatures=CATEGORY_FEATURES)]
 
 
 @dataclass
@@ -77,57 +75,55 @@ class ModelReport:
 IMPUTE_CATEGORIES = ("primary_location", "experience_level", "industry", "company_size")
 
 
-def salary_imputation(postings: DataFrame, folds: int = 5) -> tuple[DataFrame, ModelReport]:
+def salary_imputation(postings: DataFrame, folds: int = 5, regularization: float = 1.0) -> tuple[DataFrame, ModelReport]:
     """Fill NULL salary averages with a robust (Huber) regression on text and categories.
 
-    Predictions are clipped to the observed salary range, so they are never
-    NULL and never outside it.  The report compares held-out mean absolute
-    error with predicting the training median.
+    The model learns the logarithm of the salary, so that few very high ones do
+    not bend it.  Predictions are clipped to the observed salary range, so they
+    are never NULL and never outside it.  The report compares the held-out mean
+    absolute error with predicting the training median.  When no posting states
+    a salary there is nothing to learn from, and every estimate is NULL.
     """
-    base = _text(_fill_categories(postings, IMPUTE_CATEGORIES)).withColumn("_hold", holdout_flag(folds)).persist()
+    base = _text(_fill_categories(postings, IMPUTE_CATEGORIES)).withColumn("_hold", holdout_flag(folds))
     observed = base.filter(F.col("salary_average").isNotNull())
-    train = observed.filter(~F.col("_hold"))
-    cat, vecs = _categorical_stages(IMPUTE_CATEGORIES)
-    stages = _text_stages() + cat + [
-        VectorAssembler(inputCols=["_tfidf", *vecs], outputCol="_features"),
+    train = observed.filter(~F.col("_hold")).withColumn("_log", F.log1p("salary_average")).persist()
+    # A bounded sketch: an exact median would gather every training salary in one task.
+    median = train.agg(F.percentile_approx("salary_average", 0.5, 10_000)).first()[0]
+    columns = ("source_partition", "source_offset", F.col("salary_average").isNull().alias("imputed"))
+    if median is None:
+        train.unpersist()
+        estimate = F.col("salary_average").cast("double").alias("salary_estimate")
+        return base.select(*columns, estimate), ModelReport("salary_imputation", "mae", 0.0, 0.0, 0)
+    stages = _text_stages() + _categorical_stages(IMPUTE_CATEGORIES) + [
+        VectorAssembler(inputCols=["_tfidf", CATEGORY_VECTOR], outputCol="_features"),
         LinearRegression(
-            featuresCol="_features", labelCol="salary_average", predictionCol="_pred", loss="huber", regParam=0.01,
+            featuresCol="_features", labelCol="_log", predictionCol="_pred", loss="huber", regParam=regularization,
             maxIter=30,
         ),
     ]
     model = Pipeline(stages=stages).fit(train)
-    bounds = observed.agg(F.min("salary_average").alias("lo"), F.max("salary_average").alias("hi"))
-    # A bounded sketch: an exact median would gather every training salary in one task.
-    median = train.agg(F.percentile_approx("salary_average", 0.5, 10_000).alias("m"))
-    scored = model.transform(base)
-    b = bounds.first()
-    clipped = F.least(F.greatest(F.col("_pred"), F.lit(b["lo"])), F.lit(b["hi"]))
-    scored = scored.withColumn("_est", clipped)
-    m = float(median.first()["m"])
-    held = scored.filter(F.col("_hold") & F.col("salary_average").isNotNull()).agg(
-        F.avg(F.abs(F.col("_est") - F.col("salary_average"))).alias("mae"),
-        F.avg(F.abs(F.lit(m) - F.col("salary_average"))).alias("base"),
+    train.unpersist()
+    lo, hi = observed.agg(F.min("salary_average"), F.max("salary_average")).first()
+    estimate = F.least(F.greatest(F.expm1("_pred"), F.lit(lo)), F.lit(hi))
+    held = model.transform(observed.filter("_hold")).agg(
+        F.avg(F.abs(estimate - F.col("salary_average"))).alias("mae"),
+        F.avg(F.abs(F.lit(median) - F.col("salary_average"))).alias("base"),
         F.count(F.lit(1)).alias("n"),
     ).first()
-    report = ModelReport("salary_imputation", "mae", float(held["mae"] or 0.0), float(held["base"] or 0.0), int(held["n"]))
+    report = ModelReport("salary_imputation", "mae", float(held["mae"] or 0.0), float(held["base"] or 0.0), held["n"])
     log.info("salary_imputation held-out MAE %.3f vs median baseline %.3f on %d rows",
              report.model_value, report.baseline_value, report.held_out_rows)
-    out = scored.select(
-        "source_partition",
-        "source_offset",
-        F.col("salary_average").isNull().alias("imputed"),
-        F.coalesce(F.col("salary_average"), F.col("_est")).alias("salary_estimate"),
-    )
-    return out, report
+    scored = model.transform(base)
+    return scored.select(*columns, F.coalesce(F.col("salary_average"), estimate).alias("salary_estimate")), report
 
 
 BANDS = ("Low", "Medium", "High")
 
 
 def _classifier(categories: tuple[str, ...] = ()) -> list:
-    cat, vecs = _categorical_stages(categories) if categories else ([], [])
-    return _text_stages() + cat + [
-        VectorAssembler(inputCols=["_tfidf", *vecs], outputCol="_features"),
+    hashed = _categorical_stages(categories) if categories else []
+    return _text_stages() + hashed + [
+        VectorAssembler(inputCols=["_tfidf", *[CATEGORY_VECTOR] * len(hashed)], outputCol="_features"),
         LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_pred_idx",
                            probabilityCol="_prob", regParam=0.01, maxIter=30, family="multinomial"),
     ]
