@@ -1,20 +1,15 @@
 """Finding benchmark passages in documents, copied exactly or with a few words changed.
 
-Every place of a document may start a window the size of a benchmark item.
-Comparing each by edit distance is out of reach, so windows and items are
-embedded first (Chakraborty, Goldenberg and Koucký, 2016): a walk reads a
-sequence of words and, at each step, stays on the word or moves on, as a random
-bit of the step and the word says.  Equal stretches are read in step, and
-sequences at a small edit distance fall back in step soon, so their embeddings
-differ in few places.  Locality-sensitive hashing samples a few places of the
-embedding; windows and items that agree there are compared word by word.  The
-sampling is repeated with fresh bits, half of the times from the end backwards,
-so that an edit spoils few of the repetitions.
+Every place of a document may start a passage the size of a benchmark item.
+Comparing each by edit distance is out of reach, so an item is cut into one piece
+more than it may have edits.  Wherever the edits fall, they leave a piece as it
+was, and a document that holds the item holds that piece word for word.  Around
+the pieces found, stretches that share enough words with the item are compared
+with it by edit distance.  No passage within the limit is missed.
 """
 
 from __future__ import annotations
 
-import random
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,143 +17,141 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsmith.llm.words import NOT_ALPHANUMERIC, hash_words, mix
+from jobsmith.llm.words import NOT_ALPHANUMERIC, hash_words, in_slices, mix
 
 #: A passage may differ from its item in this part of the item's words.
 EDITS = 0.2
-#: Repetitions in each direction, and places sampled in each.
-REPETITIONS, SAMPLES = 6, 5
-#: Steps of a walk, by the least number of words of the items it serves; shorter items are too common to tell.
-WALKS = (20, 10, 5)
+#: Words of the shortest items searched; shorter ones are too common to tell.
+LEAST_WORDS = 5
 #: Benchmark items searched in one pass over the documents.
 ITEMS_PER_PASS = 20_000
+#: Words around found pieces that are looked up at once.
+LOOKED_UP = 1 << 20
 
-_FILTER_BITS = 18
-_SPREAD, _UPPER = np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 LEAKS = "array<struct<item_id:bigint,word:bigint,edits:int,likeness:double>>"
 
 
-def edits_at(item: np.ndarray, window: np.ndarray, allowed: int) -> int:
-    """The least edit distance, in words, from the item to any start of the window.
+def best_match(item: np.ndarray, stretch: np.ndarray, allowed: int) -> tuple[int, int]:
+    """The least edit distance, in words, from the item to any part of the stretch, and where the first such part starts.
 
     The comparison ends as soon as the distance must exceed ``allowed``.
     """
-    steps = np.arange(len(window) + 1)
-    row = steps.copy()
-    for k, word in enumerate(item, 1):
-        best = np.minimum(row[1:] + 1, row[:-1] + (window != word))
+    steps, backwards = np.arange(len(stretch) + 1), stretch[::-1]
+    row = np.zeros(len(steps), np.int64)  # a part may end anywhere
+    for k, word in enumerate(item[::-1], 1):
+        best = np.minimum(row[1:] + 1, row[:-1] + (backwards != word))
         row = np.minimum.accumulate(np.concatenate([[k], best]) - steps) + steps
         if row.min() > allowed:
-            return allowed + 1
-    return int(row.min())
-
-
-class Walks:
-    """The sampled embeddings of all items of at least ``steps`` words, for one repetition."""
-
-    def __init__(self, items: list[np.ndarray], steps: int, seed: int):
-        draw = random.Random(seed)
-        self.seed = np.uint64(draw.getrandbits(64))
-        # Spread over the walk: near places would mostly show the same word twice.
-        part = steps / SAMPLES
-        self.places = [int(k * part) + draw.randrange(max(1, int(part))) for k in range(SAMPLES)]
-        lengths = np.array([len(i) for i in items])
-        firsts = np.cumsum(lengths) - lengths
-        self.filters: list[np.ndarray] = []
-        keys, _ = self._walk(np.concatenate(items), firsts, None)
-        self.order = np.argsort(keys, kind="stable")
-        self.keys = keys[self.order]
-
-    def _walk(self, words: np.ndarray, at: np.ndarray, filters: list[np.ndarray] | None) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of the windows that start at the given places, and which of them can match an item."""
-        bits = (words ^ self.seed) * _SPREAD >> _UPPER  # a random bit for each step
-        last, alive = len(words) - 1, np.arange(len(at))
-        key = np.zeros(len(at), np.uint64)
-        for step in range(self.places[-1] + 1):
-            if step in self.places:
-                key = mix(key + words[at])
-                low = (key & np.uint64((1 << _FILTER_BITS) - 1)).astype(np.int64)
-                if filters is None:
-                    seen = np.zeros(1 << _FILTER_BITS, dtype=bool)
-                    seen[low] = True
-                    self.filters.append(seen)
-                else:
-                    keep = np.flatnonzero(filters[self.places.index(step)][low])
-                    key, at, alive = key[keep], at[keep], alive[keep]
-            at = np.minimum(at + ((bits[at] >> np.uint64(step)) & np.uint64(1)).astype(np.int64), last)
-        return key, alive
-
-    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(place, item number) of every window that agrees with an item in all samples."""
-        keys, places = self._walk(words, np.arange(len(words)), self.filters)
-        low, high = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, "right")
-        for k in np.flatnonzero(high > low):
-            for n in self.order[low[k] : high[k]]:
-                yield int(places[k]), int(n)
+            return allowed + 1, 0
+    return int(row.min()), len(stretch) - int(np.flatnonzero(row == row.min())[-1])
+
+
+def _run_hashes(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """(length, hashes of all runs of so many words) for each length up to ``longest``."""
+    hashes = words
+    for length in range(1, longest + 1):
+        yield length, hashes
+        hashes = mix(hashes[:-1] * _SPREAD + words[length:])
+
+
+class _Filter:
+    """Tells fast which hashes cannot be among the given ones."""
+
+    def __init__(self, hashes: np.ndarray):
+        bits = max(16, len(hashes).bit_length() + 4)
+        self.mask = np.uint64((1 << bits) - 1)
+        self.seen = np.zeros(1 << bits, dtype=bool)
+        self.seen[(hashes & self.mask).astype(np.int64)] = True
+
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        return self.seen[(hashes & self.mask).astype(np.int64)]
 
 
 class Searcher:
-    """All walks over a set of benchmark items."""
+    """Finds the passages of texts that match one of a set of benchmark items."""
 
     def __init__(self, ids: list[int], texts: list[str]):
         words, bounds = hash_words(pa.array(texts, pa.string()), NOT_ALPHANUMERIC)
-        items = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-        self.walks = []
-        for k, steps in enumerate(WALKS):
-            below = WALKS[k - 1] if k else float("inf")
-            served = [n for n, item in enumerate(items) if steps <= len(item) < below]
-            for backwards in (False, True) if served else ():
-                some = [items[n][::-1] if backwards else items[n] for n in served]
-                sets = [set(item.tolist()) for item in some]
-                for r in range(REPETITIONS):
-                    walks = Walks(some, steps, 2 * (100 * k + r) + backwards)
-                    self.walks.append((backwards, [ids[n] for n in served], some, sets, walks))
+        long = np.flatnonzero(np.diff(bounds) >= LEAST_WORDS)
+        self.ids, self.items = [ids[n] for n in long], [words[bounds[n] : bounds[n + 1]] for n in long]
+        self.lengths = np.diff(bounds)[long]
+        self.allowed = (EDITS * self.lengths).astype(np.int64)
+        owner = np.repeat(np.arange(len(long)), self.lengths)
+        self.may_share = _Filter(mix(np.concatenate([words[:0], *self.items]) + owner.astype(np.uint64) * _SPREAD))
+
+        pieces = self.allowed + 1
+        item = np.repeat(np.arange(len(long)), pieces)
+        k = np.arange(len(item)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        start = k * self.lengths[item] // pieces[item]
+        size = (k + 1) * self.lengths[item] // pieces[item] - start
+        #: By length of the pieces: a filter, their hashes in order, and the item and place each is from.
+        self.pieces: dict[int, tuple[_Filter, np.ndarray, np.ndarray, np.ndarray]] = {}
+        for length, hashes in _run_hashes(words, int(size.max(initial=0))):
+            some = np.flatnonzero(size == length)
+            keys = hashes[bounds[long[item[some]]] + start[some]]
+            order = np.argsort(keys, kind="stable")
+            if len(some):
+                self.pieces[length] = _Filter(keys), keys[order], item[some][order], start[some][order]
+
+    def _places(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Rows (text, item, place): where an item would start by a piece of it that a text holds, in order."""
+        found = [np.zeros((0, 3), np.int64)]
+        for length, hashes in _run_hashes(words, max(self.pieces, default=0)):
+            if length not in self.pieces:
+                continue
+            may, keys, item, start = self.pieces[length]
+            at = np.flatnonzero(may(hashes))
+            low, high = np.searchsorted(keys, hashes[at]), np.searchsorted(keys, hashes[at], "right")
+            count = high - low
+            at = np.repeat(at, count)
+            piece = np.arange(len(at)) + np.repeat(low - np.cumsum(count) + count, count)
+            found.append(np.stack([np.searchsorted(bounds, at, "right") - 1, item[piece], at - start[piece]], axis=1))
+        return np.unique(np.concatenate(found), axis=0)
+
+    def _shared(self, words: np.ndarray, item: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """How many words from ``low`` to ``high`` are also in the item, at most."""
+        sizes = high - low
+        ends, shared = np.cumsum(sizes), np.zeros(len(item), np.int64)
+        for part in np.split(np.arange(len(item)), np.flatnonzero(np.diff(ends // LOOKED_UP)) + 1) if len(item) else ():
+            firsts = np.cumsum(sizes[part]) - sizes[part]
+            at = np.arange(sizes[part].sum()) + np.repeat(low[part] - firsts, sizes[part])
+            owner = np.repeat(item[part], sizes[part]).astype(np.uint64)
+            shared[part] = np.add.reduceat(self.may_share(mix(words[at] + owner * _SPREAD)).astype(np.int64), firsts)
+        return shared
 
     def __call__(self, texts: pa.Array) -> list[list[dict]]:
         words, bounds = hash_words(texts, NOT_ALPHANUMERIC)
+        text, item, place = self._places(words, bounds).T
+        low = np.maximum(place - self.allowed[item], bounds[text])
+        high = np.minimum(place + self.lengths[item] + self.allowed[item], bounds[text + 1])
+        # Each edit changes one word of the item at most.
+        near = self._shared(words, item, low, high) >= self.lengths[item] - self.allowed[item]
+        text, item, low, high = text[near], item[near], low[near], high[near]
+        # Stretches that overlap are compared as one.
+        apart = (np.diff(text) != 0) | (np.diff(item) != 0) | (low[1:] > high[:-1])
+        first, last = np.flatnonzero(np.append(True, apart)[: len(text)]), np.flatnonzero(np.append(apart, True)[: len(text)])
+
         found: list[dict[int, dict]] = [{} for _ in range(len(texts))]
-        for low in range(0, len(texts), 64) if len(words) else ():  # few texts at a time stay inside the cache
-            high = min(low + 64, len(texts))
-            self._search(words, bounds[low : high + 1], found[low:high])
+        for t, n, a, b in zip(text[first].tolist(), item[first].tolist(), low[first].tolist(), high[last].tolist()):
+            edits, start = best_match(self.items[n], words[a:b], int(self.allowed[n]))
+            known = found[t].get(self.ids[n])
+            if edits <= self.allowed[n] and (known is None or edits < known["edits"]):
+                likeness = 1 - edits / len(self.items[n])
+                found[t][self.ids[n]] = dict(item_id=self.ids[n], word=int(a + start - bounds[t]), edits=edits, likeness=likeness)
         return [sorted(leaks.values(), key=lambda leak: (leak["word"], leak["item_id"])) for leaks in found]
 
-    def _search(self, words: np.ndarray, bounds: np.ndarray, found: list[dict[int, dict]]) -> None:
-        ahead = words[bounds[0] : bounds[-1]]
-        if not len(ahead):
-            return
-        tried = set()
-        for backwards, ids, items, sets, walks in self.walks:
-            line = ahead[::-1] if backwards else ahead
-            for place, n in walks.candidates(line):
-                if (backwards, place, ids[n]) in tried:
-                    continue
-                tried.add((backwards, place, ids[n]))
-                item, first = items[n], len(ahead) - 1 - place if backwards else place
-                allowed = int(EDITS * len(item))
-                near = line[place : place + len(item) + allowed]
-                if len(sets[n].intersection(near.tolist())) < len(sets[n]) - allowed:
-                    continue  # each edit removes one word at most
-                text = int(np.searchsorted(bounds, first + bounds[0], "right")) - 1
-                room = (first + bounds[0] - bounds[text] + 1) if backwards else (bounds[text + 1] - bounds[0] - first)
-                edits = edits_at(item, near[: int(room)], allowed)
-                known = found[text].get(ids[n])
-                if edits <= allowed and (known is None or edits < known["edits"]):
-                    word = first + bounds[0] - bounds[text] - (len(item) - 1 if backwards else 0)
-                    found[text][ids[n]] = dict(
-                        item_id=ids[n], word=max(0, int(word)), edits=edits, likeness=1 - edits / len(item)
-                    )
-
 
 def _finder(ids: list[int], texts: list[str]):
     kept: list[Searcher] = []
+    kinds = [("item_id", pa.int64()), ("word", pa.int64()), ("edits", pa.int32()), ("likeness", pa.float64())]
 
     def find(documents: pa.Array) -> pa.Array:
         if not kept:
             kept.append(Searcher(ids, texts))
-        kinds = [("item_id", pa.int64()), ("word", pa.int64()), ("edits", pa.int32()), ("likeness", pa.float64())]
         return pa.array(kept[0](documents), pa.list_(pa.struct(kinds)))
 
-    return find
+    return in_slices(find)
 
 
 def leak_finders(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> Iterator:

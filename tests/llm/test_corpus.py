@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from jobsmith.llm import chat, tokens
-from jobsmith.llm.decontamination import drop_leaking, find_leaks
+from jobsmith.llm.decontamination import Searcher, drop_leaking, find_leaks
 from jobsmith.llm.fingerprints import fingerprint, likeness
 from jobsmith.llm.language import identify_language, learn_languages, read_pieces
 from jobsmith.llm.licenses import license_report
@@ -103,6 +103,24 @@ def test_leaks_are_found_with_edits(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_wherever_the_edits_fall():
+    draw = random.Random(5)
+    items = [prose(200 + n, size) for n, size in enumerate([5, 9, 10, 14, 23, 40, 47, 59, 60, 150] * 4)]
+    search = Searcher(list(range(len(items))), [" ".join(item) for item in items])
+    for n, item in enumerate(items):
+        edits = len(item) // 5
+        ends = item[edits // 2 : len(item) - (edits - edits // 2)]
+        replaced = ["new"] * (edits // 2) + ends + ["new"] * (edits - edits // 2)
+        scattered = list(item)
+        for at in draw.sample(range(len(item)), edits):
+            scattered[at] = draw.choice(["", "new"])
+        texts = [" ".join(prose(300 + n, 30) + passage + prose(400 + n, 30)) for passage in (ends, replaced, scattered)]
+        for leaks in search(pa.array(texts)):
+            assert [(leak["item_id"], leak["edits"]) for leak in leaks] == [(n, edits)]
+        over = item[edits + 1 :]
+        assert search(pa.array([" ".join(over)])) == [[]]
+
+
 def test_fingerprints_estimate_similarity(spark):
     def similarity(a, b):
         a, b = ({tuple(x[k : k + 5]) for k in range(len(x) - 4)} for x in (a, b))
