@@ -25,7 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsmith.llm.tables import Steps
@@ -198,20 +198,9 @@ def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * common >= percent * union).select("a", "b").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` reduced to (key, n_shingles, component_id, kept), one row per row of ``docs``.
-
-    ``component_id`` is the least key reachable over links of at least
-    ``percent`` percent similarity; ``kept`` marks the document that bears it.
-    Words are split at white space and A-Z is read as a-z.  A text without
-    words, or null, has no shingles and is linked with nothing; one of fewer
-    than five words has its whole sequence as its only shingle.  Rows that
-    repeat a key are each grouped by their own text.  A row without a key joins
-    the group of its text; where no row of that text has a key, component_id is
-    null and the row is kept.
-    """
-    keep = Steps(docs, "near_duplicates")
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+def _groups(texts: DataFrame, percent: int) -> DataFrame:
+    """(id, n_shingles, component_id, kept) for texts (id, text) in which no id stands for different texts."""
+    keep = Steps(texts, "near_duplicates")
     signed = keep(texts.select("id", F.arrow_udf(in_slices(_sign), _SIGNED)("text").alias("s")).select("id", "s.*"))
     classes = keep(
         signed.filter("n_shingles > 0")
@@ -262,7 +251,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, key: str = "doc_id
 
     links = keep(by_hub.unionByName(between))
     ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    labels = connected_components(docs.sparkSession, ends, links)
+    labels = connected_components(texts.sparkSession, ends, links)
     groups = classes.select("set_a", "set_b", F.col("class_id").alias("id")).join(labels, "id", "left").select(
         "set_a", "set_b", F.coalesce("label", "id").alias("component_id")
     )
@@ -271,7 +260,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, key: str = "doc_id
         signed.select("id", "n_shingles", "set_a", "set_b")
         .join(groups, ["set_a", "set_b"], "left")
         .select(
-            F.col("id").alias(key),
+            "id",
             F.col("n_shingles").cast("long").alias("n_shingles"),
             component.alias("component_id"),
             F.col("id").eqNullSafe(component).alias("kept"),
@@ -279,17 +268,56 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, key: str = "doc_id
     )
 
 
+def _groups_of_rows(docs: DataFrame, percent: int, key: str, text: str) -> tuple[Column, DataFrame]:
+    """What tells the rows of ``docs`` apart, and (row, id, n_shingles, component_id, kept) for each.
+
+    That is the key, or the key with the text where different texts share a key.
+    """
+    id_, hashed = F.col(key).cast("long"), F.xxhash64(key, text)
+    texts = docs.select(id_.alias("id"), F.col(text).alias("text"))
+    by_key = docs.filter(id_.isNotNull()).groupBy(id_.alias("id")).agg(F.min(hashed).alias("least"), F.max(hashed).alias("most"))
+    if by_key.filter("least <> most").isEmpty():
+        return id_, _groups(texts, percent).withColumn("row", F.col("id"))
+    row = F.when(id_.isNotNull(), hashed)
+    keep = Steps(docs, "near_duplicates")
+    groups = keep(_groups(docs.select(row.alias("id"), F.col(text).alias("text")), percent).withColumnRenamed("id", "row"))
+    ids = docs.filter(id_.isNotNull()).select(row.alias("row"), id_.alias("id")).distinct()
+    named = keep(groups.join(ids, "row", "left"))
+    heads = named.filter("row is not null").groupBy("component_id").agg(F.min(F.struct("id", "row")).alias("head"))
+    return row, named.join(heads, "component_id", "left").select(
+        "row", "id", "n_shingles", F.col("head.id").alias("component_id"), F.col("row").eqNullSafe(F.col("head.row")).alias("kept")
+    )
+
+
+def near_duplicate_groups(docs: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` reduced to (key, n_shingles, component_id, kept), one row per row of ``docs``.
+
+    ``component_id`` is the least key reachable over links of at least
+    ``percent`` percent similarity; ``kept`` marks the document that bears it.
+    Words are split at white space and A-Z is read as a-z.  A text without
+    words, or null, has no shingles and is linked with nothing; one of fewer
+    than five words has its whole sequence as its only shingle.  Rows that
+    repeat a key are each grouped by their own text.  A row without a key joins
+    the group of its text; where no row of that text has a key, component_id is
+    null and the row is kept.
+    """
+    _, groups = _groups_of_rows(docs, percent, key, text)
+    return groups.select(F.col("id").alias(key), "n_shingles", "component_id", "kept")
+
+
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each near-duplicate group, in its own columns.
 
-    Of rows that repeat one key a single one stays; rows without a key all stay.
+    Of rows that repeat both key and text a single one stays; different texts
+    under one key are judged each by itself.  Rows without a key all stay.
     """
-    groups = Steps(docs, "near_duplicates")(near_duplicate_groups(docs, percent, key, text))
-    dropped = groups.filter(f"not kept and `{key}` is not null").select(key).distinct()
-    repeated = groups.filter(f"kept and `{key}` is not null").groupBy(key).count().filter("count > 1").select(key)
+    row, groups = _groups_of_rows(docs, percent, key, text)
+    groups = Steps(docs, "near_duplicates")(groups.filter("row is not null").select("row", "kept"))
+    dropped = groups.filter("not kept").select(F.col("row").alias("_row")).distinct()
+    repeated = groups.filter("kept").groupBy(F.col("row").alias("_row")).count().filter("count > 1").select("_row")
     # Whole texts move once, by the same plan at every size.
-    kept = docs.join(dropped.hint("merge"), key, "left_anti").select(docs.columns)
+    kept = docs.withColumn("_row", row).join(dropped.hint("merge"), "_row", "left_anti")
     if repeated.isEmpty():
-        return kept
-    single = kept.join(repeated, key, "left_anti").select(docs.columns)
-    return single.unionByName(kept.join(repeated, key, "left_semi").select(docs.columns).dropDuplicates([key]))
+        return kept.select(docs.columns)
+    single = kept.join(repeated, "_row", "left_anti").select(docs.columns)
+    return single.unionByName(kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns))

@@ -70,6 +70,18 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert sorted(r.doc_id for r in kept.collect()) == [i for i in texts if label[i] == i]
 
 
+def test_different_texts_under_one_key_are_judged_apart(spark):
+    first, near, other, last = prose(1, 80), prose(1, 80)[:78] + ["x", "y"], prose(2, 80), prose(3, 80)
+    rows = [(3, first), (5, first), (5, near), (5, other), (5, other), (5, last), (7, last), (None, other)]
+    docs = spark.createDataFrame([(key, " ".join(words)) for key, words in rows], "doc_id long, text string")
+    kept = sorted((r.doc_id or 0, r.text) for r in drop_near_duplicates(docs).collect())
+    assert kept == sorted((key, " ".join(words)) for key, words in [(3, first), (5, other), (5, last), (0, other)])
+    groups = near_duplicate_groups(docs).collect()
+    assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in groups) == [
+        (0, 5, False), (3, 3, True), (5, 3, False), (5, 3, False), (5, 5, True), (5, 5, True), (5, 5, True), (7, 5, False)
+    ]
+
+
 def test_shards_have_gapless_slots_and_grow_without_moves(docs):
     rows = shard_table(docs, 4).collect()
     for shard in range(4):
