@@ -14,10 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsmith.llm.words import NOT_ALPHANUMERIC, hash_words, in_slices, mix
+from jobsmith.llm.words import NOT_ALPHANUMERIC, hash_words, in_slices, mix, text_bytes
 
 #: A passage may differ from its item in this part of the item's words.
 EDITS = 0.2
@@ -28,10 +29,27 @@ ITEMS_PER_PASS = 20_000
 #: Words around found pieces that are looked up at once.
 LOOKED_UP = 1 << 20
 
+#: Scripts that put no spaces between words, and the marks that lengthen or repeat a kana.
+UNSPACED = (
+    r"\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\x{FF70}\p{Bopomofo}\p{Yi}"
+    r"\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}\p{Javanese}\p{Balinese}\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}"
+)
+#: Spaces, stops and brackets that are written with these scripts.
+UNSPACED_STOPS = r"\x{3000}-\x{3004}\x{3008}-\x{3020}\x{3030}\x{30FB}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}"
+
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 LEAKS = "array<struct<item_id:bigint,word:bigint,edits:int,likeness:double>>"
 
 
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and bounds of the texts' words; a character of a script without spaces, with its marks, is a word."""
+    data, _ = text_bytes(texts)
+    if (data >= 0xE0).any():  # these characters take three bytes or more
+        texts = pc.replace_substring_regex(texts, f"[{UNSPACED_STOPS}]+", " ")
+        texts = pc.replace_substring_regex(texts, rf"([{UNSPACED}]\p{{M}}*)", r" \1 ")
+    return hash_words(texts, NOT_ALPHANUMERIC)
+
+
 def best_match(item: np.ndarray, stretch: np.ndarray, allowed: int) -> tuple[int, int]:
     """The least edit distance, in words, from the item to any part of the stretch, and where the first such part starts.
 
@@ -72,7 +90,7 @@ class Searcher:
     """Finds the passages of texts that match one of a set of benchmark items."""
 
     def __init__(self, ids: list[int], texts: list[str]):
-        words, bounds = hash_words(pa.array(texts, pa.string()), NOT_ALPHANUMERIC)
+        words, bounds = _words(pa.array(texts, pa.string()))
         long = np.flatnonzero(np.diff(bounds) >= LEAST_WORDS)
         self.ids, self.items = [ids[n] for n in long], [words[bounds[n] : bounds[n + 1]] for n in long]
         self.lengths = np.diff(bounds)[long]
@@ -121,7 +139,7 @@ class Searcher:
         return shared
 
     def __call__(self, texts: pa.Array) -> list[list[dict]]:
-        words, bounds = hash_words(texts, NOT_ALPHANUMERIC)
+        words, bounds = _words(texts)
         text, item, place = self._places(words, bounds).T
         low = np.maximum(place - self.allowed[item], bounds[text])
         high = np.minimum(place + self.lengths[item] + self.allowed[item], bounds[text + 1])
@@ -166,9 +184,10 @@ def leak_finders(benchmark: DataFrame, item: str = "item_id", text: str = "text"
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, item_id, word, edits, likeness): each benchmark item that a document contains, at its best match.
 
-    Words are digits and letters, A-Z read as a-z.  A passage may differ from
-    its item by inserted, deleted or replaced words, up to a fifth of the
-    item's words.  Null texts and items of fewer than five words match nothing.
+    Words are digits and letters, A-Z read as a-z; in scripts without spaces,
+    such as Chinese, Japanese and Thai, each character is one.  A passage may
+    differ from its item by inserted, deleted or replaced words, up to a fifth of
+    the item's words.  Null texts and items of fewer than five words match nothing.
     """
     found = [docs.select(key, F.inline(find(text))) for find in leak_finders(benchmark)]
     if not found:

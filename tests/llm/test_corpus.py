@@ -133,6 +133,13 @@ def test_leaks_are_found_wherever_the_edits_fall():
         assert search(pa.array([" ".join(over)])) == [[]]
 
 
+def test_leaks_are_found_in_scripts_without_spaces():
+    items = ["哪一座城市是法国的首都?请选择正确的答案。", "日本で一番高い山はどこですか、データで答えてください。", "ประเทศไทยมีเมืองหลวงชื่ออะไร"]
+    search = Searcher([1, 2, 3], items)
+    texts = ["这是前文" + items[0][:6] + "德" + items[0][7:] + "后文", "前の文。" + items[1] + "次の文", "ก่อน" + items[2] + "หลัง", "今天天气很好,我们去公园散步吧。", None]
+    assert [[(leak["item_id"], leak["edits"]) for leak in leaks] for leaks in search(pa.array(texts))] == [[(1, 1)], [(2, 0)], [(3, 0)], [], []]
+
+
 def test_fingerprints_estimate_similarity(spark):
     def similarity(a, b):
         a, b = ({tuple(x[k : k + 5]) for k in range(len(x) - 4)} for x in (a, b))
