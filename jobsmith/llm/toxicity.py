@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from jobsmith.llm.tables import Steps
 from jobsmith.llm.words import NOT_ALPHANUMERIC, hash_words, in_slices, mix
 
-#: Labelled documents of each class that the model is fitted on, at most about.
+#: Different labelled texts of each class that the model is fitted on, at most about.
 SAMPLE = 4000
 #: Lengths in bytes of the stems that serve as patterns.
 STEMS = (4, 5, 6, 7)
@@ -100,9 +100,11 @@ def score_toxicity(text: Column | str, model: ToxicityModel) -> Column:
     return F.arrow_udf(in_slices(score), "double")(text)
 
 
-def label_probabilities(votes: np.ndarray, labels: np.ndarray, rounds: int = 10) -> np.ndarray:
+def label_probabilities(votes: np.ndarray, labels: np.ndarray, copies: np.ndarray, rounds: int = 10) -> np.ndarray:
     """The probability that each text is toxic, from its votes (texts x voters) and its given label.
 
+    A text counts as often as it has ``copies``.
+
     Expectation maximisation over a latent class.  Voters are taken to be
     independent given the class except for their estimated correlation: a
     voter that repeats n others counts 1 / (1 + n).
@@ -110,10 +112,11 @@ def label_probabilities(votes: np.ndarray, labels: np.ndarray, rounds: int = 10)
     posterior = np.where(labels > 0, LABEL_ACCURACY, 1 - LABEL_ACCURACY)
     annotator = np.where(labels > 0, 1.0, -1.0) * np.log(LABEL_ACCURACY / (1 - LABEL_ACCURACY))
     for _ in range(rounds):
-        toxic, clean = posterior.sum(), (1 - posterior).sum()
-        fires = (posterior @ votes + 0.5) / (toxic + 1)
-        misfires = ((1 - posterior) @ votes + 0.5) / (clean + 1)
+        toxic, clean = copies @ posterior, copies @ (1 - posterior)
+        fires = ((copies * posterior) @ votes + 0.5) / (toxic + 1)
+        misfires = ((copies * (1 - posterior)) @ votes + 0.5) / (clean + 1)
         rest = votes - np.outer(posterior, fires) - np.outer(1 - posterior, misfires)
+        rest *= np.sqrt(copies)[:, None]
         spread = np.sqrt((rest**2).sum(axis=0)) + 1e-9
         repeats = np.clip((rest / spread).T @ (rest / spread), 0, 1).sum(axis=1)
         share = 1 / np.maximum(1, repeats)
@@ -123,8 +126,16 @@ def label_probabilities(votes: np.ndarray, labels: np.ndarray, rounds: int = 10)
     return posterior
 
 
+def draw_texts(labelled: DataFrame, sample: int) -> DataFrame:
+    """(text, toxic, copies): about ``sample`` different texts of each class, by their hash, and how many rows each has."""
+    hashed = labelled.withColumn("hash", F.xxhash64("text"))
+    texts = {r["toxic"]: r["n"] for r in hashed.groupBy("toxic").agg(F.count_distinct("hash").alias("n")).collect()}
+    size = F.when(F.col("toxic") == 1, F.lit(texts.get(1, 1))).otherwise(F.lit(texts.get(0, 1)))
+    return hashed.filter(F.pmod("hash", size) < sample).groupBy("text", "toxic").agg(F.count("*").alias("copies"))
+
+
 def learn_toxicity(labelled: DataFrame, sample: int = SAMPLE, text: str = "text", label: str = "toxic") -> ToxicityModel:
-    """Fit the model on about ``sample`` texts of each class, chosen by the hash of their text.
+    """Fit the model on about ``sample`` different texts of each class, chosen by their hash.
 
     Rows without a text or label teach nothing.  Without toxic examples, or
     without clean ones, every text scores the share of toxic labels.
@@ -138,14 +149,13 @@ def learn_toxicity(labelled: DataFrame, sample: int = SAMPLE, text: str = "text"
     nothing = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(toxic_share / (1 - toxic_share))))
     if len(sizes) < 2:
         return nothing
-    size = F.when(F.col("toxic") == 1, F.lit(sizes[1])).otherwise(F.lit(sizes[0]))
-    drawn = keep(usable.filter(F.pmod(F.xxhash64("text"), size) < sample))
+    drawn = keep(draw_texts(usable, sample))
 
-    many = {r["toxic"]: r["n"] for r in drawn.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    many = {r["toxic"]: r["n"] for r in drawn.groupBy("toxic").agg(F.sum("copies").alias("n")).collect()}
     if len(many) < 2:
         return nothing
-    seen = drawn.select("toxic", F.explode(F.arrow_udf(in_slices(_terms), "array<bigint>")("text")).alias("term"))
-    counts = seen.groupBy("term").agg(F.sum("toxic").alias("t"), F.count("*").alias("n"))
+    seen = drawn.select("toxic", "copies", F.explode(F.arrow_udf(in_slices(_terms), "array<bigint>")("text")).alias("term"))
+    counts = seen.groupBy("term").agg(F.sum(F.col("toxic") * F.col("copies")).alias("t"), F.sum("copies").alias("n"))
     odds = F.log((F.col("t") + 0.5) / (many[1] + 1)) - F.log((F.col("n") - F.col("t") + 0.5) / (many[0] + 1))
     telling = counts.filter(F.col("t") >= LEAST_TEXTS).withColumn("odds", odds).filter("odds > 2")
     best = telling.orderBy((F.col("odds") * F.col("t")).desc(), "term").limit(VOTERS)
@@ -155,16 +165,16 @@ def learn_toxicity(labelled: DataFrame, sample: int = SAMPLE, text: str = "text"
 
     present = F.arrow_udf(in_slices(_features(terms)), "array<double>")("text")
     patterns = F.array(*(F.col("text").rlike(p).cast("double") for p in PATTERNS))
-    voted = drawn.select("toxic", present.alias("features"), patterns.alias("patterns")).toPandas()
-    features, labels = np.stack(voted["features"]), voted["toxic"].to_numpy()
+    voted = drawn.select("toxic", "copies", present.alias("features"), patterns.alias("patterns")).toPandas()
+    features, labels, copies = np.stack(voted["features"]), voted["toxic"].to_numpy(), voted["copies"].to_numpy()
     # Of terms that occur in the same texts, such as a word and its stems, one is enough.
     _, first = np.unique(features, axis=1, return_index=True)
     first.sort()
     terms, features = terms[first], features[:, first]
-    posterior = label_probabilities(np.hstack([features, np.stack(voted["patterns"])]), labels)
+    posterior = label_probabilities(np.hstack([features, np.stack(voted["patterns"])]), labels, copies)
 
     # Each text teaches both classes, by its probability, and weighs as its class does among all labels.
-    weigh = np.where(labels > 0, sizes[1] / many[1], sizes[0] / many[0])
+    weigh = copies * np.where(labels > 0, sizes[1] / many[1], sizes[0] / many[0])
     rows = list(zip(features.tolist(), (weigh * posterior).tolist(), (weigh * (1 - posterior)).tolist()))
     both = labelled.sparkSession.createDataFrame(rows, "features array<double>, toxic double, clean double")
     taught = both.select("features", F.posexplode(F.array("clean", "toxic")).alias("label", "weight")).filter("weight > 1e-6")

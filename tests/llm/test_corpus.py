@@ -20,7 +20,7 @@ from jobsmith.llm.licenses import license_report
 from jobsmith.llm.mixing import mix_sources, repeat_by_copies, weights_in_turn
 from jobsmith.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from jobsmith.llm.sharding import shard_table, spread_over_shards
-from jobsmith.llm.toxicity import learn_toxicity, score_toxicity
+from jobsmith.llm.toxicity import draw_texts, learn_toxicity, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string"
 WORDS = [a + b + c for a in "bdk" for b in "aeiou" for c in ("l", "n", "rt", "st")]
@@ -205,3 +205,9 @@ def test_toxicity_learns_from_labels(spark):
     asked = spark.createDataFrame([("you blurgface",), ("a calm text",), (None,)], "text string")
     scores = [r[0] for r in asked.select(score_toxicity(F.col("text"), model)).collect()]
     assert scores[0] > 0.3 > max(scores[1:])
+
+
+def test_copies_of_a_labelled_text_are_drawn_as_one(spark):
+    rows = [("the same text", 1)] * 300 + [("the same text", 0)] * 2 + [("another", 0)]
+    drawn = draw_texts(spark.createDataFrame(rows, "text string, toxic int"), 10)
+    assert sorted(map(tuple, drawn.collect())) == [("another", 0, 1), ("the same text", 0, 2), ("the same text", 1, 300)]
