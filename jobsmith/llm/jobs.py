@@ -7,6 +7,7 @@ environment variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,10 +19,15 @@ from jobsmith.llm.licenses import license_report
 from jobsmith.llm.mixing import mix_sources, weights_in_turn
 from jobsmith.llm.near_duplicates import near_duplicate_groups
 from jobsmith.llm.sharding import shard_table
+from jobsmith.llm.tables import Steps
 from jobsmith.llm.tokens import read_tokenizer, token_table
 from jobsmith.llm.toxicity import learn_toxicity, score_toxicity
+from jobsmith.llm.warc import point_to_copies, read_archives, write_archives
+from jobsmith.session import run_folder
 from jobsmith.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 SHARDS = 24
 SOURCE_WEIGHTS = [3, 1, 2]
 TOKEN_LIMIT = 1024
@@ -96,3 +102,31 @@ def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = learn_toxicity(docs.filter(fold(4) != 2).select("doc_id", "text").join(labels, "doc_id"))
     scored = docs.select("doc_id", (fold(4) == 2).alias("held_out"), score_toxicity("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives, copies as references, and list what the archives hold.
+
+    Damaged stretches found on reading are left out of the result; the log says
+    how many there are and which table names their places.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    keep = Steps(pages, "page_archives")
+    payload = F.coalesce("html", F.lit("")).cast("binary")
+    marked = point_to_copies(pages.select("page_id", F.col("url").alias("uri"), payload.alias("payload")), key="page_id")
+    named = marked.withColumns({"record_id": F.concat(F.lit("urn:page:"), "page_id"), "refers_to": F.concat(F.lit("urn:page:"), "refers_to")})
+    found = keep(read_archives(keep(write_archives(named, run_folder(spark, "warc")))).drop("payload"))
+    gaps = keep(found.filter("problem is not null").select("file", "offset", "length", "problem"))
+    if not gaps.isEmpty():
+        log.warning("%d damaged stretches of archives are listed in %s", gaps.count(), gaps.inputFiles()[0].rsplit("/", 1)[0])
+
+    def page(record: str) -> Column:
+        return F.substring_index(record, ":", -1).cast("long")
+
+    return found.filter("problem is null").select(
+        page("record_id").alias("page_id"),
+        F.col("payload_length").alias("payload_bytes"),
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
