@@ -45,6 +45,26 @@ def json_object(text: Column, schema: T.StructType) -> Column:
     )
 
 
+def numbers_as_text(text: Column, names: tuple[str, ...]) -> Column:
+    """JSON text in which the fields ``names`` hold their numbers as strings, digit for digit.
+
+    Spark's parser writes a number anew, so that 15.50 would come back as 15.5.
+    """
+    number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    return F.regexp_replace(text, rf'("(?:{"|".join(names)})"\s*:\s*)({number})(?=\s*[,}}])', '$1"$2"')
+
+
+def json_object_as_written(text: Column, schema: T.StructType) -> Column:
+    """As ``json_object``, with every number in a string field exactly as the text writes it."""
+    names = tuple(f.name for f in schema.fields if isinstance(f.dataType, T.StringType))
+
+    def as_written(parsed: Column) -> Column:
+        rewritten = F.exists(F.array(*(parsed[n] for n in names)), lambda v: v.rlike(r'^"?-?([0-9][0-9.E+-]*|Infinity)"?$'))
+        return F.when(rewritten, json_object(numbers_as_text(text, names), schema)).otherwise(parsed)
+
+    return _parsed_once(json_object(text, schema), as_written)
+
+
 def json_objects(text: Column) -> Column:
     """The texts of the objects in a JSON array, or of a lone object; NULL when ``text`` is not JSON."""
     array = F.when(F.json_array_length(text).isNotNull(), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))

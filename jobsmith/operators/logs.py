@@ -34,16 +34,17 @@ def bucket_name(event_time: Column, prefix: str = "logs-") -> Column:
     return F.concat(F.lit(prefix), F.date_format(utc_date(event_time), "yyyy.MM.dd"))
 
 
-def route_logs(envelopes: DataFrame, prefix: str = "logs-") -> DataFrame:
-    """Log envelopes -> one routed row per envelope, undecodable ones flagged."""
+def route_logs(envelopes: DataFrame, prefix: str = "logs-", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Log envelopes -> ``keep`` columns and one routed row per envelope, undecodable ones flagged."""
     raw = utf8_text(F.col("value"))
-    step = envelopes.select("partition", "offset", "timestamp", raw.alias("raw"))
+    step = envelopes.select(*keep, "partition", "offset", "timestamp", raw.alias("raw"))
     # An object that repeats a name has no variant; its fields are then read by name, the last one counting.
     named = T.StructType([T.StructField(f, T.StringType()) for f in ("@timestamp", *LOG_FIELDS)])
     step = step.select("*", is_json_object(F.col("raw")).alias("is_json"), _variant(F.col("raw"), named).alias("_v"))
     stamp = _string_field(F.col("_v"), "$['@timestamp']")
     fields = [F.when(F.col("is_json"), _string_field(F.col("_v"), f"$.{f}")).alias(f) for f in LOG_FIELDS]
     step = step.select(
+        *keep,
         "partition",
         "offset",
         "timestamp",
@@ -54,6 +55,7 @@ def route_logs(envelopes: DataFrame, prefix: str = "logs-") -> DataFrame:
     )
     event_time = F.coalesce(F.col("_stamp"), F.col("timestamp"))
     return step.select(
+        *keep,
         "partition",
         "offset",
         "timestamp",

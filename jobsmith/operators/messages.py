@@ -2,7 +2,7 @@
 
 Decoding parses each value once against the fixed payload
 schema: names are case-sensitive, extra fields are ignored, a non-string JSON
-value in a string field keeps its JSON text, and a value that is not
+value in a string field keeps its JSON text, a number digit for digit, and a value that is not
 exactly one JSON object gives all-NULL fields.  Everything stays row-local, so decoding never
 shuffles and streams as well as it batches.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsmith.schemas import PAYLOAD_NAMES, PAYLOAD_SCHEMA, POSTING_FIELDS
-from jobsmith.functions.json import is_json, json_object
+from jobsmith.functions.json import is_json, json_object_as_written
 from jobsmith.functions.text import utf8_text
 
 # Default cap on a serialised value; larger messages are not sent.
@@ -50,7 +50,7 @@ def decode_messages(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     return envelopes.select(
         *keep,
         F.col("key").cast("string").alias("job_key"),
-        json_object(F.col("value").cast("string"), PAYLOAD_SCHEMA).alias("_payload"),
+        json_object_as_written(F.col("value").cast("string"), PAYLOAD_SCHEMA).alias("_payload"),
         F.col("timestamp").alias("kafka_timestamp"),
     ).select(*keep, "job_key", *[F.col(f"_payload.{n}").alias(n) for n in PAYLOAD_NAMES], "kafka_timestamp")
 
@@ -88,6 +88,21 @@ def content_columns() -> list[Column]:
     return [F.col(f) for f in POSTING_FIELDS]
 
 
+def content_digest() -> Column:
+    """A 256-bit digest of the five posting fields; null differs from every text."""
+    return F.sha2(F.to_json(F.struct(*content_columns()), {"ignoreNullFields": "false"}), 256)
+
+
+def never_sent(postings: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Each different posting once, unless all its fields are null or a decoded message holds the same.
+
+    Messages are compared by digest, so their texts stay where they are.
+    """
+    new = postings.select(*POSTING_FIELDS).filter(has_content()).withColumn("_content", content_digest()).dropDuplicates(["_content"])
+    sent = decoded.select(content_digest().alias("_content"))
+    return new.join(sent, "_content", "left_anti").drop("_content")
+
+
 def has_content() -> Column:
     """False when all five posting fields are NULL."""
     return F.coalesce(*content_columns()).isNotNull()

@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsmith.functions.time import MICROS_PER_DAY
 from jobsmith.operators.graph import connected_components
+from jobsmith.session import run_folder
+from jobsmith.sources.tables import store
 
 
 def _star_edges(posts: DataFrame, key) -> DataFrame:
@@ -51,3 +54,46 @@ def repost_groups(spark: SparkSession, postings: DataFrame) -> DataFrame:
         F.col("label.source_offset").alias("group_offset"),
         "group_size",
     )
+
+
+def open_roles(spark: SparkSession, postings: DataFrame, days: int = 30) -> DataFrame:
+    """One row per role sent within ``days`` days of the newest send, with the terms of its latest posting.
+
+    A role is a group of reposts.  ``postings`` are curated distinct postings.
+    """
+    terms = (
+        "title_cleaned", "company_name", "primary_location", "industry", "experience_level",
+        "salary_min", "salary_max", "salary_negotiable",
+    )
+    groups = repost_groups(spark, postings).drop("group_size")
+    latest = F.struct("last_seen", -F.col("source_partition"), -F.col("source_offset"))
+    roles = (
+        postings.select("source_partition", "source_offset", *terms, "sends", "first_seen", "last_seen")
+        .join(groups, ["source_partition", "source_offset"])
+        .groupBy("group_partition", "group_offset")
+        .agg(
+            F.max_by(F.struct(*terms), latest).alias("now"),
+            F.count(F.lit(1)).alias("postings"),
+            F.sum("sends").alias("sends"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
+    roles = store(roles, run_folder(spark, "roles"))
+    newest = roles.agg(F.max("last_seen").alias("as_of")).first()["as_of"]
+    open_since = F.unix_micros(F.lit(newest)) - days * MICROS_PER_DAY
+    return roles.filter(F.unix_micros("last_seen") >= open_since).select(
+        "group_partition", "group_offset", "now.*", "postings", "sends", "first_seen", "last_seen"
+    )
+
+
+def repost_rates(spark: SparkSession, postings: DataFrame) -> DataFrame:
+    """Per named company, its curated distinct postings and how many of them sit in a group of two or more."""
+    sizes = repost_groups(spark, postings).select("source_partition", "source_offset", "group_size")
+    named = postings.filter(F.col("company_name") != "").select("source_partition", "source_offset", "company_name")
+    return (
+        named.join(sizes, ["source_partition", "source_offset"])
+        .groupBy("company_name")
+        .agg(F.count(F.lit(1)).alias("postings"), F.count_if(F.col("group_size") >= 2).alias("reposted"))
+        .withColumn("repost_rate", F.col("reposted") / F.col("postings"))
+    )

@@ -12,6 +12,7 @@ JOB_MESSAGES = "job_messages"
 LOG_MESSAGES = "log_messages"
 SEND_LOG = "send_log"
 CRAWL_PAGES = "crawl_pages"
+FETCH_STATS = "fetch_stats"
 CRAWL_SEEDS = "crawl_seeds"
 POSTING_SHEET = "posting_sheet"
 ARCHIVE_FILES = "archive_files"

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsmith.operators import pages as G
+from jobsmith.operators.crawl_cost import crawl_cost
 from jobsmith.operators.graph import reachable
+from jobsmith.operators.history import version_history
 from jobsmith.operators.merge import merge_keep_first
-from jobsmith.operators.messages import encode_messages
+from jobsmith.operators.messages import decode_messages, encode_messages, never_sent
 from jobsmith.plans import common as C
 from jobsmith.schemas import POSTING_FIELDS
 from jobsmith.session import run_folder
 from jobsmith.sources import archive as A
 from jobsmith.sources.sinks import TopicSink, publish
-from jobsmith.sources.tables import read_table
+from jobsmith.sources.tables import read_table, store
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +68,17 @@ def crawl_refetch_drift(spark, data_dir):
     return G.refetch_drift(G.extract_postings(_pages(spark, data_dir)))
 
 
+def crawl_cost_report(spark, data_dir, prefix: str = G.POSTING_PREFIX):
+    """Daily time and traffic of the crawl, and how much of it fetched pages that had not changed."""
+    return crawl_cost(_pages(spark, data_dir), read_table(spark, data_dir, C.FETCH_STATS), prefix)
+
+
+def posting_version_history(spark, data_dir, out: str | None = None):
+    """Every version of each stored posting with the time it was valid, written as a table."""
+    history = version_history(read_table(spark, data_dir, C.POSTING_SHEET))
+    return store(history, out or run_folder(spark, "posting_versions"))
+
+
 def category_salary_stats(spark, data_dir):
     """Salary statistics per crawler category through listing links to extracted postings."""
     return G.category_salary_stats(read_table(spark, data_dir, C.CRAWL_SEEDS), _pages(spark, data_dir))
@@ -78,7 +91,7 @@ def read_posting_archive(spark, data_dir, report: str | None = None):
     (a new folder under the shared root unless ``report`` is given) and the log
     says how many there are and where; the files themselves are left in place.
     """
-    files = read_table(spark, data_dir, C.ARCHIVE_FILES)
+    files = A.read_archive_table(spark, data_dir, C.ARCHIVE_FILES)
     report = report or run_folder(spark, "corrupt_archive_files")
     A.corrupt_files(files).write.mode("errorifexists").parquet(report)
     bad = spark.read.parquet(report).count()
@@ -115,6 +128,16 @@ def crawl_to_topic(spark, data_dir, sink: TopicSink | None = None):
     return result.sent.select("url", "key", "value")
 
 
+def archive_to_topic(spark, data_dir, sink: TopicSink | None = None):
+    """Publish the archived postings that never reached the topic; a second run sends only what is still missing."""
+    archived = read_posting_archive(spark, data_dir)
+    landed = decode_messages(read_table(spark, data_dir, C.JOB_MESSAGES))
+    sink = sink or TopicSink(folder=run_folder(spark, "archive_envelopes"))
+    result = publish(encode_messages(never_sent(archived, landed), keep=POSTING_FIELDS), sink)
+    log.info("archive_to_topic: successful=%d failed=%d total=%d", result.successful, result.failed, result.total)
+    return result.sent.select(*POSTING_FIELDS, "key", "value")
+
+
 def publish_postings(spark, data_dir, sink: TopicSink | None = None):
     """Publish every stored posting as a keyed JSON envelope and tally the batch."""
     sheet = read_table(spark, data_dir, C.POSTING_SHEET)

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsmith.functions.salary import salary_terms
 from jobsmith.functions.time import utc_date
+from jobsmith.operators import companies, history
 from jobsmith.operators import postings as P
 from jobsmith.operators import topic as T
 from jobsmith.operators.curate import curate, with_curated_fields
 from jobsmith.operators.messages import decode_messages, dedupe_envelopes, quarantine
+from jobsmith.operators.search import search_postings
 from jobsmith.plans import common as C
 from jobsmith.sources.tables import read_table
 
@@ -114,6 +117,35 @@ def posting_lifetime(spark, data_dir):
     return P.posting_lifetime(C.curated_distinct(spark, data_dir))
 
 
+def normalise_salaries(spark, data_dir):
+    """Currency and bounds of each distinct posting's salary text."""
+    postings = C.distinct(spark, data_dir).select(
+        "source_partition", "source_offset", F.col("Salary").alias("salary_text"), salary_terms(F.col("Salary")).alias("s")
+    )
+    return postings.select("source_partition", "source_offset", "salary_text", "s.*")
+
+
+def company_directory(spark, data_dir):
+    """The spellings of each hiring company and the postings under them."""
+    return companies.company_directory(C.distinct(spark, data_dir))
+
+
+def open_postings_daily(spark, data_dir):
+    """Postings opened, closed and open per UTC day and primary location."""
+    return history.open_postings_daily(C.curated_distinct(spark, data_dir))
+
+
+def weekly_salary_trend(spark, data_dir):
+    """Mean and median salary of new postings per week and industry."""
+    return history.weekly_salary_trend(C.curated_distinct(spark, data_dir))
+
+
+def posting_search(spark, data_dir, best: int = 10):
+    """The postings that best match each category of the site."""
+    searches = read_table(spark, data_dir, C.CRAWL_SEEDS).select(F.col("category").alias("search"))
+    return search_postings(C.distinct(spark, data_dir), searches, best)
+
+
 def approx_salary_quantiles_by_city(spark, data_dir):
     """Approximate median and 90th percentile of average salary per location."""
     return P.approx_salary_quantiles_by_city(C.curated_distinct(spark, data_dir))

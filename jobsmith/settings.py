@@ -27,6 +27,7 @@ class StreamSettings:
     output_path: str
     checkpoint_path: str
     trigger: str = "30 seconds"
+    max_rows_per_trigger: int | None = None
 
 
 def resolve(name: str, value: str | None = None, env: dict | None = None) -> str:
@@ -41,6 +42,8 @@ def stream_settings(
     topic: str | None = None,
     output_path: str | None = None,
     checkpoint_path: str | None = None,
+    trigger: str | None = None,
+    max_rows_per_trigger: int | None = None,
     env: dict | None = None,
 ) -> StreamSettings:
     return StreamSettings(
@@ -48,4 +51,6 @@ def stream_settings(
         topic=resolve("topic", topic, env),
         output_path=resolve("output_path", output_path, env),
         checkpoint_path=resolve("checkpoint_path", checkpoint_path, env),
+        trigger=trigger or StreamSettings.trigger,
+        max_rows_per_trigger=max_rows_per_trigger,
     )

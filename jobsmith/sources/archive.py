@@ -11,14 +11,34 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
-from jobsmith.functions.json import is_json, json_objects
+from jobsmith.functions.json import is_json, json_objects, numbers_as_text
 from jobsmith.schemas import POSTING_FIELDS, RAW_POSTING_SCHEMA
+from jobsmith.sources.tables import read_table
+
+
+def no_files_yet(spark: SparkSession, missing: AnalysisException) -> DataFrame:
+    """An empty archive when ``missing`` says that its path does not exist; any other error is raised."""
+    if missing.getCondition() != "PATH_NOT_FOUND":
+        raise missing
+    return spark.createDataFrame([], "file_name string, modified_at timestamp, body string")
+
+
+def read_archive_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The stored table of archive files, empty when it is not there yet."""
+    try:
+        return read_table(spark, data_dir, name)
+    except AnalysisException as missing:
+        return no_files_yet(spark, missing)
 
 
 def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Whole files of a folder as (file_name, modified_at, body)."""
-    files = spark.read.option("wholetext", True).text(path)
+    """Whole files of a folder as (file_name, modified_at, body); a folder that is not there yet has none."""
+    try:
+        files = spark.read.option("wholetext", True).text(path)
+    except AnalysisException as missing:
+        return no_files_yet(spark, missing)
     return files.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
@@ -37,7 +57,7 @@ def _object_fields(obj_text: Column) -> list[Column]:
 
 def parse_archive(files: DataFrame) -> DataFrame:
     """(file_name, body) rows -> one posting row per archived object."""
-    objects = files.select("file_name", F.explode(json_objects(F.col("body"))).alias("_obj"))
+    objects = files.select("file_name", F.explode(json_objects(numbers_as_text(F.col("body"), POSTING_FIELDS))).alias("_obj"))
     return objects.select("file_name", *_object_fields(F.col("_obj")))
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from jobsmith.operators.messages import DEFAULT_MAX_VALUE_BYTES
+from jobsmith.session import run_folder
+from jobsmith.sources.tables import store
 
 
 def append_table(df: DataFrame, path: str) -> None:
@@ -46,9 +48,13 @@ class PublishResult:
 def publish(envelopes: DataFrame, sink: TopicSink, max_value_bytes: int = DEFAULT_MAX_VALUE_BYTES) -> PublishResult:
     """Send ``key``/``value`` envelopes; values over the size cap are not sent and count as failed.
 
-    Counts are gathered with an ``Observation`` during the single write, so the
-    input is not scanned twice.  A broker or file-system error fails the job.
+    Envelopes are first stored in a folder of their own and sent from there, so
+    ``sent`` holds exactly what this call sent, whatever the topic held before.
+    Counts are gathered while they are stored.  A broker or file-system error
+    fails the job.
     """
+    if not (sink.bootstrap_servers or sink.folder):
+        raise ValueError("a topic sink needs bootstrap servers or a folder")
     fits = F.length(F.col("value")) <= max_value_bytes
     obs = Observation("publish")
     tagged = envelopes.withColumn("_fits", F.coalesce(fits, F.lit(True))).observe(
@@ -56,22 +62,19 @@ def publish(envelopes: DataFrame, sink: TopicSink, max_value_bytes: int = DEFAUL
         F.count(F.lit(1)).alias("total"),
         F.count_if(~F.col("_fits")).alias("failed"),
     )
-    to_send = tagged.filter(F.col("_fits")).drop("_fits")
+    to_send = tagged.filter(F.col("_fits")).drop("_fits").withColumn("topic", F.lit(sink.topic))
+    sent = store(to_send, run_folder(envelopes.sparkSession, "sent"))
     if sink.bootstrap_servers:
         (
-            to_send.select("key", "value")
+            sent.select("key", "value")
             .write.format("kafka")
             .option("kafka.bootstrap.servers", sink.bootstrap_servers)
             .option("topic", sink.topic)
             .options(**sink.kafka_options)
             .save()
         )
-        sent = to_send
-    elif sink.folder:
-        to_send.withColumn("topic", F.lit(sink.topic)).write.mode("append").parquet(sink.folder)
-        sent = to_send.sparkSession.read.parquet(sink.folder)
     else:
-        raise ValueError("a topic sink needs bootstrap servers or a folder")
+        sent.write.mode("append").parquet(sink.folder)
     metrics = obs.get
     total, failed = int(metrics.get("total", 0)), int(metrics.get("failed", 0))
     return PublishResult(sent=sent, successful=total - failed, failed=failed, total=total)

@@ -9,14 +9,14 @@ replaces its own output; the current state is the newest row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from jobsmith.operators.curate import curate, with_curated_fields
 from jobsmith.operators.logs import level_norm, route_logs
-from jobsmith.operators.messages import decode_messages, delivery_tally, has_content
+from jobsmith.operators.messages import content_digest, decode_messages, delivery_tally, has_content
 from jobsmith.rules import DEFAULT_RULES, Rules
 from jobsmith.schemas import POSTING_FIELDS
 
@@ -86,15 +86,10 @@ def city_hourly_counts(envelopes: DataFrame, delay: str = "4 days", rules: Rules
     )
 
 
-def content_key(cols: list[Column]) -> Column:
-    """A 256-bit digest of the five fields with NULL kept distinct from any text."""
-    return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
-
-
 def dedup_postings(envelopes: DataFrame) -> DataFrame:
     """Emit each five-field content the first time it is read; state keyed by a digest."""
     decoded = decode_messages(envelopes, keep=("partition", "offset"))
-    rows = decoded.filter(has_content()).withColumn("_ck", content_key([F.col(f) for f in POSTING_FIELDS]))
+    rows = decoded.filter(has_content()).withColumn("_ck", content_digest())
     return rows.dropDuplicates(["_ck"]).select(
         *POSTING_FIELDS,
         F.col("partition").alias("source_partition"),
