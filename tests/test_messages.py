@@ -68,3 +68,12 @@ def test_dedupe_keeps_one_row_per_position(spark):
     assert dedupe_envelopes(env).count() == 2
     assert set(dedupe_envelopes(env).columns) == {f.name for f in ENVELOPE_SCHEMA.fields}
     assert isinstance(env.schema["value"].dataType, T.BinaryType)
+
+
+def test_numbers_keep_their_digits(spark):
+    # Made-up messages; the last is no JSON, as a number may not begin with 0.
+    texts = ['15.50', '1e3', '-0', '1E400', '12345678901234567890123', '"7.10"', '{"a": 1}', 'true', '01.5']
+    values = [f'{{"Title" : {t} , "Salary": "\\"Title\\": 1.0", "ingestion_time": 2.50}}'.encode() for t in texts]
+    got = decode_messages(_envelopes(spark, values), keep=("offset",)).orderBy("offset").collect()
+    assert [r["Title"] for r in got] == [*texts[:5], "7.10", '{"a":1}', "true", None]
+    assert {r["Salary"] for r in got[:-1]} == {'"Title": 1.0'} and {r["ingestion_time"] for r in got[:-1]} == {2.5}
