@@ -67,14 +67,14 @@ def test_company_directory(spark, medium):
 
 
 @pytest.fixture(scope="module")
-def grouped(spark, small):
-    groups = posting_models.repost_groups(spark, small)
-    joined = common.curated_distinct(spark, small).join(groups, ["source_partition", "source_offset"])
+def grouped(spark, medium):
+    groups = posting_models.repost_groups(spark, medium)
+    joined = common.curated_distinct(spark, medium).join(groups, ["source_partition", "source_offset"])
     return [r.asDict() for r in joined.collect()]
 
 
-def test_open_roles_board(spark, small, grouped, tmp_path):
-    days = 3
+def test_open_roles_board(spark, medium, grouped, tmp_path):
+    days = 20
     roles = {}
     for p in grouped:
         roles.setdefault((p["group_partition"], p["group_offset"]), []).append(p)
@@ -85,7 +85,7 @@ def test_open_roles_board(spark, small, grouped, tmp_path):
         if as_of - now["last_seen"] <= dt.timedelta(days=days):
             terms = [now[c] for c in ("title_cleaned", "company_name", "salary_min", "salary_negotiable")]
             expected[role] = (*terms, len(members), sum(p["sends"] for p in members), min(p["first_seen"] for p in members), now["last_seen"])
-    found = posting_models.open_roles_board(spark, small, f"{tmp_path}/board", days)
+    found = posting_models.open_roles_board(spark, medium, f"{tmp_path}/board", days)
     got = {
         (r.group_partition, r.group_offset): (r.title_cleaned, r.company_name, r.salary_min, r.salary_negotiable, r.postings, r.sends, r.first_seen, r.last_seen)
         for r in found.collect()
@@ -94,14 +94,14 @@ def test_open_roles_board(spark, small, grouped, tmp_path):
     assert read_newest(spark, f"{tmp_path}/board").count() == len(expected)
 
 
-def test_company_repost_rate(spark, small, grouped):
+def test_company_repost_rate(spark, medium, grouped):
     expected = {}
     for p in grouped:
         if p["company_name"]:
             counts = expected.setdefault(p["company_name"], [0, 0])
             counts[0] += 1
             counts[1] += p["group_size"] >= 2
-    found = posting_models.company_repost_rate(spark, small).collect()
+    found = posting_models.company_repost_rate(spark, medium).collect()
     assert {r.company_name: [r.postings, r.reposted] for r in found} == expected
     assert all(r.repost_rate == r.reposted / r.postings for r in found)
 
