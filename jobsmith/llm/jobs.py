@@ -99,7 +99,7 @@ def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, with a quarter of them held out from learning."""
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = learn_toxicity(docs.filter(fold(4) != 2).select("doc_id", "text").join(labels, "doc_id"))
+    model = learn_toxicity(docs.filter(fold(4) != 2), labels)
     scored = docs.select("doc_id", (fold(4) == 2).alias("held_out"), score_toxicity("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 

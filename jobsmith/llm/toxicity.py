@@ -16,9 +16,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jobsmith.llm.tables import Steps
 from jobsmith.llm.words import NOT_ALPHANUMERIC, hash_words, in_slices, mix
@@ -27,8 +28,9 @@ from jobsmith.llm.words import NOT_ALPHANUMERIC, hash_words, in_slices, mix
 SAMPLE = 4000
 #: Lengths in bytes of the stems that serve as patterns.
 STEMS = (4, 5, 6, 7)
-#: Words and stems kept as voters and as the classifier's features, and the toxic texts each must occur in.
-VOTERS, LEAST_TEXTS = 400, 3
+#: What makes a word or stem a voter and a feature: how many times likelier it is in toxic texts than in
+#: clean ones, and the evidence for that (a likelihood ratio that chance exceeds once in 1,000 terms).
+LEAST_ODDS, LEAST_SURPRISE = 7.4, 10.8
 #: How often a given label is taken to be right.
 LABEL_ACCURACY = 0.97
 
@@ -78,13 +80,15 @@ def _present(hashes: np.ndarray, bounds: np.ndarray, terms: np.ndarray) -> tuple
     return pairs // len(terms), pairs % len(terms)
 
 
-def _features(terms: np.ndarray):
-    def features(texts: pa.Array) -> pa.Array:
-        out = np.zeros((len(texts), len(terms)))
-        out[_present(*_term_hashes(texts), terms)] = 1
-        return pa.array(list(out), pa.list_(pa.float64()))
+def _term_numbers(terms: np.ndarray):
+    """The numbers of the terms that each text holds, ascending."""
 
-    return features
+    def numbers(texts: pa.Array) -> pa.Array:
+        text, term = _present(*_term_hashes(texts), terms)
+        ends = np.searchsorted(text, np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(term, pa.int32()))
+
+    return numbers
 
 
 def score_toxicity(text: Column | str, model: ToxicityModel) -> Column:
@@ -126,59 +130,86 @@ def label_probabilities(votes: np.ndarray, labels: np.ndarray, copies: np.ndarra
     return posterior
 
 
-def draw_texts(labelled: DataFrame, sample: int) -> DataFrame:
-    """(text, toxic, copies): about ``sample`` different texts of each class, by their hash, and how many rows each has."""
-    hashed = labelled.withColumn("hash", F.xxhash64("text"))
-    texts = {r["toxic"]: r["n"] for r in hashed.groupBy("toxic").agg(F.count_distinct("hash").alias("n")).collect()}
-    size = F.when(F.col("toxic") == 1, F.lit(texts.get(1, 1))).otherwise(F.lit(texts.get(0, 1)))
-    return hashed.filter(F.pmod("hash", size) < sample).groupBy("text", "toxic").agg(F.count("*").alias("copies"))
+def draw_texts(docs: DataFrame, labels: DataFrame, sample: int) -> tuple[DataFrame, dict[int, int]]:
+    """About ``sample`` different texts of each class as (text, toxic, copies), and the number of rows of each class.
 
+    ``docs`` is (key, text) and ``labels`` (key, toxic).  Texts are counted and
+    drawn by their hash, so only those drawn leave the place where they are stored.
+    """
+    keep = Steps(docs, "toxicity")
+    hashed = docs.filter("text is not null").withColumn("hash", F.xxhash64("text"))
+    counted = keep(
+        hashed.select("key", "hash")
+        .join(labels.filter("toxic is not null").hint("merge"), "key")
+        .groupBy("hash", (F.col("toxic") > 0).cast("int").alias("toxic"))
+        .agg(F.count("*").alias("copies"))
+    )
+    sizes = {r["toxic"]: r for r in counted.groupBy("toxic").agg(F.sum("copies").alias("rows"), F.count("*").alias("texts")).collect()}
+    texts = F.when(F.col("toxic") == 1, F.lit(sizes[1]["texts"] if 1 in sizes else 1)).otherwise(F.lit(sizes[0]["texts"] if 0 in sizes else 1))
+    drawn = counted.filter(F.pmod("hash", texts) < sample)
+    found = hashed.select("hash", "text").join(F.broadcast(drawn), "hash").dropDuplicates(["hash", "toxic"])
+    return keep(found.select("text", "toxic", "copies")), {toxic: r["rows"] for toxic, r in sizes.items()}
 
-def learn_toxicity(labelled: DataFrame, sample: int = SAMPLE, text: str = "text", label: str = "toxic") -> ToxicityModel:
-    """Fit the model on about ``sample`` different texts of each class, chosen by their hash.
 
-    Rows without a text or label teach nothing.  Without toxic examples, or
-    without clean ones, every text scores the share of toxic labels.
+def telling_terms(drawn: DataFrame, toxic: int, clean: int) -> np.ndarray:
+    """Hashes of the terms that tell toxic texts, in ascending order, given how many texts of each class were drawn.
+
+    A term must be ``LEAST_ODDS`` times as likely in toxic texts as in clean ones,
+    by evidence that chance would rarely give.  Of terms found in the same texts,
+    such as a word and its stems, one is taken.
     """
-    keep = Steps(labelled, "toxicity")
-    usable = labelled.filter(F.col(text).isNotNull() & F.col(label).isNotNull()).select(
-        F.col(text).alias("text"), (F.col(label) > 0).cast("int").alias("toxic")
+    terms = F.arrow_udf(in_slices(_terms), "array<bigint>")("text")
+    seen = drawn.select("toxic", "copies", F.xxhash64("text", "toxic").alias("text"), F.explode(terms).alias("term"))
+    counts = seen.groupBy("term").agg(
+        F.sum(F.col("toxic") * F.col("copies")).alias("t"),
+        F.sum((1 - F.col("toxic")) * F.col("copies")).alias("c"),
+        F.bit_xor("text").alias("texts"),
     )
-    sizes = {r["toxic"]: r["n"] for r in usable.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    odds = (F.col("t") + 0.5) / (toxic + 1) * (clean + 1) / (F.col("c") + 0.5)
+    share = toxic / (toxic + clean)
+    n = F.col("t") + F.col("c")
+    surprise = 2 * (F.col("t") * F.log(F.col("t") / (n * share)) + F.coalesce(F.col("c") * F.log(F.col("c") / (n * (1 - share))), F.lit(0.0)))
+    telling = counts.filter("t > 0").filter((odds > LEAST_ODDS) & (surprise > LEAST_SURPRISE))
+    found = telling.groupBy("texts", "t", "c").agg(F.min("term").alias("term"))
+    return np.sort(np.array([r["term"] for r in found.select("term").collect()], np.int64).view(np.uint64))
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
+    """Fit the model on about ``sample`` different texts of each class, chosen by their hash.
+
+    ``labels`` (key, label) may cover some of the documents only.  Rows without a
+    text or label teach nothing.  Without toxic examples, or without clean ones,
+    every text scores the share of toxic labels.
+    """
+    named = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    drawn, sizes = draw_texts(named, labels.select(F.col(key).alias("key"), F.col(label).alias("toxic")), sample)
     toxic_share = (sizes.get(1, 0) + 0.5) / (sum(sizes.values()) + 1)
     nothing = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(toxic_share / (1 - toxic_share))))
-    if len(sizes) < 2:
-        return nothing
-    drawn = keep(draw_texts(usable, sample))
-
     many = {r["toxic"]: r["n"] for r in drawn.groupBy("toxic").agg(F.sum("copies").alias("n")).collect()}
     if len(many) < 2:
         return nothing
-    seen = drawn.select("toxic", "copies", F.explode(F.arrow_udf(in_slices(_terms), "array<bigint>")("text")).alias("term"))
-    counts = seen.groupBy("term").agg(F.sum(F.col("toxic") * F.col("copies")).alias("t"), F.sum("copies").alias("n"))
-    odds = F.log((F.col("t") + 0.5) / (many[1] + 1)) - F.log((F.col("n") - F.col("t") + 0.5) / (many[0] + 1))
-    telling = counts.filter(F.col("t") >= LEAST_TEXTS).withColumn("odds", odds).filter("odds > 2")
-    best = telling.orderBy((F.col("odds") * F.col("t")).desc(), "term").limit(VOTERS)
-    terms = np.sort(np.array([r["term"] for r in best.collect()], np.int64).view(np.uint64))
+    terms = telling_terms(drawn, many[1], many[0])
     if not len(terms):
         return nothing
 
-    present = F.arrow_udf(in_slices(_features(terms)), "array<double>")("text")
-    patterns = F.array(*(F.col("text").rlike(p).cast("double") for p in PATTERNS))
-    voted = drawn.select("toxic", "copies", present.alias("features"), patterns.alias("patterns")).toPandas()
-    features, labels, copies = np.stack(voted["features"]), voted["toxic"].to_numpy(), voted["copies"].to_numpy()
-    # Of terms that occur in the same texts, such as a word and its stems, one is enough.
-    _, first = np.unique(features, axis=1, return_index=True)
-    first.sort()
-    terms, features = terms[first], features[:, first]
-    posterior = label_probabilities(np.hstack([features, np.stack(voted["patterns"])]), labels, copies)
+    present = F.arrow_udf(in_slices(_term_numbers(terms)), "array<int>")("text")
+    patterns = F.array(*(F.col("text").rlike(p).cast("int") for p in PATTERNS))
+    voted = drawn.select("toxic", "copies", present.alias("terms"), patterns.alias("patterns")).collect()
+    labelled, copies = np.array([r["toxic"] for r in voted]), np.array([r["copies"] for r in voted])
+    votes = np.zeros((len(voted), len(terms)), np.float32)
+    for row, r in zip(votes, voted):
+        row[r["terms"]] = 1
+    posterior = label_probabilities(np.hstack([votes, np.array([r["patterns"] for r in voted], np.float32)]), labelled, copies)
 
     # Each text teaches both classes, by its probability, and weighs as its class does among all labels.
-    weigh = copies * np.where(labels > 0, sizes[1] / many[1], sizes[0] / many[0])
-    rows = list(zip(features.tolist(), (weigh * posterior).tolist(), (weigh * (1 - posterior)).tolist()))
-    both = labelled.sparkSession.createDataFrame(rows, "features array<double>, toxic double, clean double")
-    taught = both.select("features", F.posexplode(F.array("clean", "toxic")).alias("label", "weight")).filter("weight > 1e-6")
-    fit = LogisticRegression(maxIter=60, regParam=1e-5, standardization=False, weightCol="weight").fit(
-        keep(taught).select(array_to_vector("features").alias("features"), "label", "weight")
-    )
+    weigh = copies * np.where(labelled > 0, sizes[1] / many[1], sizes[0] / many[0])
+    rows = [
+        (Vectors.sparse(len(terms), r["terms"], [1.0] * len(r["terms"])), kind, float(w))
+        for r, toxic, clean in zip(voted, weigh * posterior, weigh * (1 - posterior))
+        for kind, w in ((1.0, toxic), (0.0, clean))
+        if w > 1e-6
+    ]
+    kinds = T.StructType([T.StructField("features", VectorUDT()), T.StructField("label", T.DoubleType()), T.StructField("weight", T.DoubleType())])
+    taught = docs.sparkSession.createDataFrame(rows, kinds)
+    fit = LogisticRegression(maxIter=60, regParam=1e-5, standardization=False, weightCol="weight").fit(Steps(docs, "toxicity")(taught))
     return ToxicityModel(terms, fit.coefficients.toArray(), float(fit.intercept))

@@ -198,16 +198,34 @@ def test_languages_are_told_apart(spark):
     assert [r[0] for r in asked.select(identify_language("text", model)["lang"]).collect()] == ["en", "de", "und", "und"]
 
 
+def labelled(spark, rows):
+    """Documents and their labels, from (text, toxic)."""
+    docs = spark.createDataFrame([(n, text) for n, (text, _) in enumerate(rows)], "doc_id long, text string")
+    return docs, spark.createDataFrame([(n, toxic) for n, (_, toxic) in enumerate(rows)], "doc_id long, toxic int")
+
+
 def test_toxicity_learns_from_labels(spark):
-    # Made-up texts; the insult is an invented word.
-    rows = [(" ".join(prose(n, 20) + (["blurgface"] if n % 4 == 0 else [])), int(n % 4 == 0)) for n in range(80)]
-    model = learn_toxicity(spark.createDataFrame([*rows, (None, 1), ("x", None)], "text string, toxic int"))
-    asked = spark.createDataFrame([("you blurgface",), ("a calm text",), (None,)], "text string")
+    # Made-up texts; the insults are invented words.  There are far more of them than a short list could hold.
+    insults = [f"{a}{b}face" for a in ("blu", "gro", "sni", "zwo") for b in "bcdfgklmnprstvz"]
+    rows = [(" ".join(prose(n, 20) + ([insults[n // 4 % 60]] if n % 4 == 0 else [])), int(n % 4 == 0)) for n in range(4800)]
+    docs, labels = labelled(spark, [*rows, (None, 1), ("x", None)])
+    labels = labels.unionByName(spark.createDataFrame([(999_999, 1)], labels.schema))  # labels a document that is not there
+    model = learn_toxicity(docs, labels)
+    asked = spark.createDataFrame([*((f"you {w}",) for w in insults), ("a calm text",), (None,), ("",)], "text string")
     scores = [r[0] for r in asked.select(score_toxicity(F.col("text"), model)).collect()]
-    assert scores[0] > 0.3 > max(scores[1:])
+    assert min(scores[:60]) > 0.3 > max(scores[60:])
+
+
+def test_toxicity_without_examples_of_a_class(spark):
+    for rows, share in (([], 0.5), ([("a", 0), ("b", 0)], 1 / 6), ([("a", 1)], 0.75)):
+        model = learn_toxicity(*labelled(spark, rows))
+        score = spark.createDataFrame([("a",)], "text string").select(score_toxicity("text", model)).first()[0]
+        assert score == pytest.approx(share)
 
 
 def test_copies_of_a_labelled_text_are_drawn_as_one(spark):
     rows = [("the same text", 1)] * 300 + [("the same text", 0)] * 2 + [("another", 0)]
-    drawn = draw_texts(spark.createDataFrame(rows, "text string, toxic int"), 10)
+    docs, labels = labelled(spark, rows)
+    drawn, sizes = draw_texts(docs.withColumnRenamed("doc_id", "key"), labels.withColumnRenamed("doc_id", "key"), 10)
     assert sorted(map(tuple, drawn.collect())) == [("another", 0, 1), ("the same text", 0, 2), ("the same text", 1, 300)]
+    assert sizes == {0: 3, 1: 300}
