@@ -22,7 +22,7 @@ from jobsmith.llm.words import NOT_ALPHANUMERIC, hash_words, in_slices, mix, tex
 
 #: A passage may differ from its item in this part of the item's words.
 EDITS = 0.2
-#: Words of the shortest items searched; shorter ones are too common to tell.
+#: Words of the shortest items searched, unless told otherwise; shorter ones are too common to tell.
 LEAST_WORDS = 5
 #: Benchmark items searched in one pass over the documents.
 ITEMS_PER_PASS = 20_000
@@ -89,9 +89,9 @@ class _Filter:
 class Searcher:
     """Finds the passages of texts that match one of a set of benchmark items."""
 
-    def __init__(self, ids: list[int], texts: list[str]):
+    def __init__(self, ids: list[int], texts: list[str], least_words: int = LEAST_WORDS):
         words, bounds = _words(pa.array(texts, pa.string()))
-        long = np.flatnonzero(np.diff(bounds) >= LEAST_WORDS)
+        long = np.flatnonzero(np.diff(bounds) >= max(least_words, 1))
         self.ids, self.items = [ids[n] for n in long], [words[bounds[n] : bounds[n + 1]] for n in long]
         self.lengths = np.diff(bounds)[long]
         self.allowed = (EDITS * self.lengths).astype(np.int64)
@@ -160,36 +160,42 @@ class Searcher:
         return [sorted(leaks.values(), key=lambda leak: (leak["word"], leak["item_id"])) for leaks in found]
 
 
-def _finder(ids: list[int], texts: list[str]):
+def _finder(ids: list[int], texts: list[str], least_words: int):
     kept: list[Searcher] = []
     kinds = [("item_id", pa.int64()), ("word", pa.int64()), ("edits", pa.int32()), ("likeness", pa.float64())]
 
     def find(documents: pa.Array) -> pa.Array:
         if not kept:
-            kept.append(Searcher(ids, texts))
+            kept.append(Searcher(ids, texts, least_words))
         return pa.array(kept[0](documents), pa.list_(pa.struct(kinds)))
 
     return in_slices(find)
 
 
-def leak_finders(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> Iterator:
-    """Functions from a text column to its ``LEAKS``, each for a part of the benchmark of bounded size."""
+def leak_finders(benchmark: DataFrame, least_words: int = LEAST_WORDS, item: str = "item_id", text: str = "text") -> Iterator:
+    """Functions from a text column to its ``LEAKS``, each for a part of the benchmark of bounded size.
+
+    All texts of one item are in the same part.
+    """
     items = benchmark.filter(F.col(text).isNotNull()).select(F.col(item).alias("id"), F.col(text).alias("text"))
     passes = -(-items.count() // ITEMS_PER_PASS)
     for k in range(passes):
-        part = items.filter(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).collect()
-        yield F.arrow_udf(_finder([r["id"] for r in part], [r["text"] for r in part]), LEAKS)
+        part = items.filter(F.pmod(F.xxhash64("id"), F.lit(passes)) == k).collect()
+        yield F.arrow_udf(_finder([r["id"] for r in part], [r["text"] for r in part], least_words), LEAKS)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """(key, item_id, word, edits, likeness): each benchmark item that a document contains, at its best match.
 
     Words are digits and letters, A-Z read as a-z; in scripts without spaces,
     such as Chinese, Japanese and Thai, each character is one.  A passage may
     differ from its item by inserted, deleted or replaced words, up to a fifth of
-    the item's words.  Null texts and items of fewer than five words match nothing.
+    the item's words, so one of fewer than five words matches only as it is.  Null
+    texts and items of fewer than ``least_words`` words match nothing.
     """
-    found = [docs.select(key, F.inline(find(text))) for find in leak_finders(benchmark)]
+    found = [docs.select(key, F.inline(find(text))) for find in leak_finders(benchmark, least_words)]
     if not found:
         return docs.limit(0).select(key, F.inline(F.lit(None).cast(LEAKS)))
     out = found[0]
@@ -198,12 +204,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     return out
 
 
-def drop_leaking(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+def drop_leaking(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS, text: str = "text") -> DataFrame:
     """``docs`` without the documents that contain a benchmark item."""
 
     def clean(leaks: Column) -> Column:
         return F.size(leaks) == 0
 
-    for find in leak_finders(benchmark):
+    for find in leak_finders(benchmark, least_words):
         docs = docs.filter(clean(find(text)))
     return docs

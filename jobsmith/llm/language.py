@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +37,13 @@ REMEMBERED = 100_000
 TOGETHER = 36
 
 UNKNOWN = "und"
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD, _LETTERS = re.compile(r"[^\W\d_]+"), regex.compile(r"\p{L}+")
+
+
+def words_of(text: str | None) -> list[str]:
+    """The text's runs of letters, in lower case.  Signs such as ² and Ⅷ are no letters."""
+    found = _WORD.findall((text or "").lower())
+    return found if all(map(str.isalpha, found)) else [run for word in found for run in _LETTERS.findall(word)]
 
 
 def read_pieces(path: str) -> tuple[str, ...]:
@@ -196,7 +204,7 @@ def _identifier(model: LanguageModel):
         scores = word_scores(model)
         out = []
         for low in range(0, len(texts), 200):
-            split = [_WORD.findall((text.as_py() or "").lower()) for text in texts[low : low + 200]]
+            split = [words_of(text.as_py()) for text in texts[low : low + 200]]
             for words, fit in zip(split, scores.texts(split)):
                 if not words or not model.languages:
                     out.append(dict(lang=UNKNOWN, score=0.0))
@@ -208,17 +216,20 @@ def _identifier(model: LanguageModel):
     return identify
 
 
+FOUND = "struct<lang:string,score:double>"
+
+
 def identify_language(text: Column | str, model: LanguageModel) -> Column:
     """``struct<lang, score>``: the likeliest language and its posterior probability, all languages being equally likely before.
 
     A null text, or one without a letter, is ``und`` with score 0.  Of equally
     likely languages the first by name wins.
     """
-    return F.arrow_udf(_identifier(model), "struct<lang:string,score:double>")(text)
+    return F.arrow_udf(_identifier(model), FOUND)(text)
 
 
 def _words(texts: pa.Array) -> pa.Array:
-    return pa.array([_WORD.findall((t.as_py() or "").lower()) for t in texts], pa.list_(pa.string()))
+    return pa.array([words_of(t.as_py()) for t in texts], pa.list_(pa.string()))
 
 
 def learn_languages(
@@ -275,6 +286,22 @@ def _expectation(pieces: tuple[str, ...], number: dict[str, int], probabilities:
     return expect
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``docs`` without the texts whose language is ``und``: null ones and those without a letter."""
-    return docs.filter(identify_language(F.col(text), model)["lang"] != UNKNOWN)
+def keep_languages(
+    docs: DataFrame,
+    model: LanguageModel,
+    languages: Collection[str] | None = None,
+    least_score: float = 0.0,
+    text: str = "text",
+    lang: str = "lang",
+) -> DataFrame:
+    """``docs`` in the wanted ``languages`` (all that the model knows if None), with ``lang`` set to the one found.
+
+    Texts that are in no language go: null ones and those without a letter.  So
+    do those whose language is less certain than ``least_score``.  What ``lang``
+    held before is replaced, since labels that came with a text are often wrong.
+    """
+    once = F.arrow_udf(_identifier(model), FOUND).asNondeterministic()  # else Spark would score each text twice
+    found = docs.select(*(docs[c] for c in docs.columns if c != lang), once(docs[text]).alias(lang))
+    wanted = F.col(lang)["lang"].isin(*(model.languages if languages is None else languages))
+    kept = found.filter(wanted & (F.col(lang)["score"] >= least_score))
+    return kept.withColumn(lang, F.col(lang)["lang"]).select(*docs.columns, *([] if lang in docs.columns else [lang]))

@@ -9,6 +9,7 @@ insertions, deletions and substitutions counted.
 from __future__ import annotations
 
 import string
+from bisect import bisect_left, insort
 from functools import lru_cache
 
 import ahocorasick
@@ -25,19 +26,20 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Short notices searched with errors allowed, and the label each stands for.
+#: Short notices searched with errors allowed, and the label each stands for.  A name in braces is so short
+#: that an error would turn it into another licence's, so it must stand there as it is.
 NOTICES = {
-    "gnu general public license": "gpl",
-    "gnu lesser general public license": "lgpl",
-    "gnu affero general public license": "agpl",
+    "{gnu} general public license": "gpl",
+    "{gnu} lesser general public license": "lgpl",
+    "{gnu} affero general public license": "agpl",
     "licensed under the apache license": "apache",
-    "released under the mit license": "mit",
+    "released under the {mit} license": "mit",
     "permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
     "redistribution and use in source and binary forms": "bsd",
     "mozilla public license": "mpl",
     "eclipse public license": "epl",
-    "licensed under cc by-nc": "cc-by-nc",
-    "licensed under cc by-sa": "cc-by-sa",
+    "licensed under {cc by-nc}": "cc-by-nc",
+    "licensed under {cc by-sa}": "cc-by-sa",
     "creative commons attribution": "cc-by",
     "dedicated to the public domain": "public-domain",
     "all rights reserved": "reserved",
@@ -56,17 +58,31 @@ FOUND = (
 )
 
 
+def notice_parts(notice: str) -> tuple[str, str, str]:
+    """What stands before a notice's exact name, the name (empty if it has none), and what follows."""
+    before, _, rest = notice.partition("{")
+    name, _, after = rest.partition("}")
+    return before, name, after
+
+
+def _pattern(notice: str, errors: int) -> regex.Pattern:
+    before, name, after = notice_parts(notice)
+    loose = [f"(?:{regex.escape(part)}){{e<={errors}}}" if part else "" for part in (before, after)]
+    return regex.compile(f"(?b){loose[0]}" + (rf"\b{regex.escape(name)}\b{loose[1]}" if name else ""))
+
+
 @lru_cache(maxsize=1)
 def _searcher() -> tuple[ahocorasick.Automaton, list]:
     """The automaton over all pieces, and per notice its label, length, errors and pattern."""
     pieces: dict[str, list[tuple[int, int]]] = {}
     notices = []
-    for n, (notice, label) in enumerate(NOTICES.items()):
+    for n, (written, label) in enumerate(NOTICES.items()):
+        notice = "".join(notice_parts(written))
         errors = len(notice) // CHARACTERS_PER_ERROR
         cuts = [len(notice) * k // (errors + 1) for k in range(errors + 2)]
         for a, b in zip(cuts[:-1], cuts[1:]):
             pieces.setdefault(notice[a:b], []).append((n, a))
-        notices.append((label, len(notice), errors, regex.compile(f"(?b)(?:{regex.escape(notice)}){{e<={errors}}}")))
+        notices.append((label, len(notice), errors, _pattern(written, errors)))
     automaton = ahocorasick.Automaton()
     for piece, places in pieces.items():
         automaton.add_word(piece, (len(piece), places))
@@ -90,15 +106,17 @@ def notice_spans(text: str) -> list[dict]:
             if place + length <= done:
                 continue
             match = pattern.search(text, max(0, place - errors), place + length + errors)
-            if match:
-                wrong = sum(match.fuzzy_counts)
+            wrong = sum(match.fuzzy_counts) if match else 0
+            if match and wrong <= errors:
                 found.append(dict(label=label, start=match.start(), end=match.end(), errors=wrong, likeness=1 - wrong / length))
                 done = match.end()
-    best: list[dict] = []
-    for span in sorted(found, key=lambda s: (-s["likeness"], s["start"] - s["end"], s["start"])):
-        if all(span["end"] <= s["start"] or s["end"] <= span["start"] for s in best):
-            best.append(span)
-    return sorted(best, key=lambda s: s["start"])
+    best: list[tuple[int, int, int]] = []  # (start, end, place in found), apart from each other and in order
+    for k in sorted(range(len(found)), key=lambda k: (-found[k]["likeness"], found[k]["start"] - found[k]["end"], found[k]["start"])):
+        start, end = found[k]["start"], found[k]["end"]
+        at = bisect_left(best, (start,))
+        if (at == 0 or best[at - 1][1] <= start) and (at == len(best) or end <= best[at][0]):
+            insort(best, (start, end, k))
+    return [found[k] for _, _, k in best]
 
 
 def phrase_places(text: str) -> tuple[int, list[dict]]:
@@ -108,10 +126,11 @@ def phrase_places(text: str) -> tuple[int, list[dict]]:
     places = []
     for phrase, label in PHRASES.items():
         wanted = f" {phrase} ".encode()
-        at = line.find(wanted)
+        at, counted, word = line.find(wanted), 0, 0
         while at >= 0:
-            places.append(dict(label=label, word=line.count(b" ", 0, at)))
-            at = line.find(wanted, at + 1)
+            word += line.count(b" ", counted, at)
+            places.append(dict(label=label, word=word))
+            at, counted = line.find(wanted, at + 1), at
     return len(words), places
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsmith.llm.tables import Steps
+from jobsmith.llm.tables import Steps, unused_name
 
 #: A source's documents are dealt into 2 ** 12 slices by the top bits of their seeded hash.
 SLICE_BITS = 12
@@ -67,11 +67,16 @@ def mix_sources(
     All sources together get ``share`` times the words there are, by
     ``weights`` (source, weight); a source without a weight gets none.  A null
     source is a source like any other.  The choice depends on seed, key and
-    text alone, so a rerun takes the same documents.
+    text alone, so a rerun takes the same documents.  Of rows that are equal, as
+    many are taken as the target asks for.  Columns of ``docs`` that bear the
+    name of an added one are replaced.
     """
     keep = Steps(docs, "mixing")
-    priority = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), 1)
-    measured = keep(docs.select(F.col(source).alias("source"), word_count(text).alias("size"), priority.alias("priority")))
+
+    def priority_of(docs: DataFrame) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), docs[key], docs[text]), 1)
+
+    measured = keep(docs.select(F.col(source).alias("source"), word_count(text).alias("size"), priority_of(docs).alias("priority")))
     measured = measured.withColumn("slice", F.shiftright("priority", 63 - SLICE_BITS))
     slices = keep(measured.groupBy("source", "slice").agg(F.sum("size").alias("size")))
 
@@ -119,37 +124,79 @@ def mix_sources(
         )
     )
     ends = keep(ends)
-    # One more document, the one that best closes the gap left before the cut.
+    # What closes the gap left before the cut: the document that does so best or, where rows that are equal
+    # follow the cut, as many of them as fit.
+    beyond = measured.join(ends, measured["source"].eqNullSafe(ends["_s"]) & (F.col("priority") > F.col("cut")))
     off = F.abs(F.col("size") - F.col("gap"))
+    choices = keep(
+        beyond.groupBy("source", "gap").agg(
+            F.min(F.struct("priority", "size")).alias("next"),
+            F.min(F.when(off < F.col("gap"), F.struct(off.alias("off"), "priority"))).alias("best"),
+        ).select(F.col("source").alias("_c"), "gap", "next", F.col("best.priority").alias("best"))
+    )
+    chosen = measured["source"].eqNullSafe(choices["_c"]) & measured["priority"].isin(choices["next.priority"], choices["best"])
     closing = (
-        measured.join(ends, measured["source"].eqNullSafe(ends["_s"]) & (F.col("priority") > F.col("cut")))
-        .filter(off < F.col("gap"))
-        .groupBy("source")
-        .agg(F.min(F.struct(off.alias("off"), F.col("priority"))).alias("c"))
-        .select(F.col("source").alias("_c"), F.col("c.priority").alias("closing"))
+        measured.join(choices, chosen)
+        .groupBy("_c", "gap", "next", "best")
+        .agg(
+            F.count_if(F.col("priority") == F.col("next.priority")).alias("equal"),
+            F.count_if(F.col("priority") == F.col("best")).alias("like_best"),
+        )
+        .select(
+            "_c",
+            F.when(F.col("equal") > 1, F.col("next.priority")).otherwise(F.col("best")).alias("closing"),
+            F.when(F.col("equal") > 1, F.round(F.col("gap") / F.col("next.size"))).otherwise(1).cast("long").alias("wanted"),
+            F.when(F.col("equal") > 1, F.col("equal")).otherwise(F.col("like_best")).alias("there"),
+        )
     )
     rules = plan.join(ends, plan["source"].eqNullSafe(ends["_s"]), "left")
     rules = keep(
         rules.join(closing, rules["source"].eqNullSafe(closing["_c"]), "left").select(
-            F.col("source").alias("_source"),
-            F.col("source_size").alias("_source_size"),
-            F.col("target").alias("_target"),
-            "times",
-            "cut",
-            "closing",
+            "source", "source_size", "target", "times", "cut", "closing", "wanted", "there"
         )
     )
-    again = F.coalesce((priority <= F.col("cut")) | priority.eqNullSafe(F.col("closing")), F.lit(False))
-    return docs.join(rules, docs[source].eqNullSafe(rules["_source"])).select(
-        *(docs[c] for c in docs.columns),
-        word_count(docs[text]).alias("_size"),
-        "_source_size",
-        "_target",
-        (F.col("times") + again.cast("long")).alias("_copies"),
-    )
+    added = ("_size", "_source_size", "_target", "_copies")
+    own = [docs[c] for c in docs.columns if c not in added]
+    closes = priority_of(docs).eqNullSafe(rules["closing"])
+    some = F.coalesce(closes & (rules["wanted"] < rules["there"]), F.lit(False))
+    again = F.coalesce((priority_of(docs) <= rules["cut"]) | closes, F.lit(False))
+
+    def described(copies: Column) -> list[Column]:
+        sizes = word_count(docs[text]).alias("_size"), rules["source_size"].alias("_source_size"), rules["target"].alias("_target")
+        return [*own, *sizes, copies.alias("_copies")]
+
+    joined = docs.join(rules, docs[source].eqNullSafe(rules["source"]))
+    if rules.filter("wanted < there").isEmpty():
+        return joined.select(*described(rules["times"] + again.cast("long")))
+    whole = joined.filter(~some).select(*described(rules["times"] + again.cast("long")))
+    counted = _number_rows(joined.filter(some).select(*described(rules["times"]), rules["wanted"].alias("_wanted")), keep, source)
+    part = counted.withColumn("_copies", F.col("_copies") + (F.col("_number") < F.col("_wanted")).cast("long"))
+    return whole.unionByName(part.select(*whole.columns))
+
+
+def _number_rows(rows: DataFrame, keep: Steps, source: str) -> DataFrame:
+    """Add ``_number``, from 0 without gaps in each source, for rows of which any order will do.
+
+    Rows are counted where they lie, so no task gathers a source.
+    """
+    placed = keep(rows.withColumn("_at", F.monotonically_increasing_id())).withColumn("_part", F.shiftright("_at", 33))
+    parts = placed.groupBy(F.col(source).alias("_of"), F.col("_part").alias("_in")).agg(F.count("*").alias("_n"))
+    before = Window.partitionBy("_of").orderBy("_in").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    within = F.row_number().over(Window.partitionBy(source, "_part").orderBy("_at"))
+    same = placed[source].eqNullSafe(starts["_of"]) & (placed["_part"] == starts["_in"])
+    return placed.withColumn("_number", within).join(starts, same).withColumn("_number", F.col("_start") + F.col("_number") - 1)
 
 
 def repeat_by_copies(mixed: DataFrame) -> DataFrame:
     """The mix itself: every row as often as ``_copies`` says, without the helper columns."""
-    taken = mixed.filter("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return taken.drop("_size", "_source_size", "_target", "_copies", "_copy")
+    copy = unused_name(mixed, "copy")
+    taken = mixed.filter("_copies > 0").withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return taken.drop("_size", "_source_size", "_target", "_copies", copy)
+
+
+def draw_mix(docs: DataFrame, weights: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", **settings) -> DataFrame:
+    """The mix of ``docs`` in their own columns, whatever their names; ``settings`` are those of ``mix_sources``."""
+    plain = {c: f"c{k}" for k, c in enumerate(docs.columns)}
+    mixed = mix_sources(docs.toDF(*plain.values()), weights, key=plain[key], source=plain[source], text=plain[text], **settings)
+    return repeat_by_copies(mixed).toDF(*docs.columns)

@@ -11,8 +11,9 @@ square of a group's size:
 3. Every class of a bucket is compared with the bucket's hub, its least id.
    Most of a large group of near copies is settled here, in linear work.
 4. What the hubs have not joined is compared within its bucket, in blocks of
-   bounded size.  Pairs that are connected already are skipped, and only links
-   that connect something new leave the task.
+   bounded size.  Signatures alone tell which classes may have a partner in a
+   block; only these bring their shingle sets.  Pairs that are connected already
+   are skipped, and only links that connect something new leave the task.
 5. Each comparison reads signatures batch by batch and stops once the
    posterior probability of the threshold similarity falls under ``MISS``
    (BayesLSH; Satuluri and Parthasarathy, 2012).  Survivors are confirmed on
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsmith.llm.tables import Steps
+from jobsmith.llm.tables import Steps, unused_name
 from jobsmith.llm.words import hash_words, in_slices, mix, shingle_hashes
 from jobsmith.operators.graph import connected_components
 
@@ -39,8 +40,8 @@ BANDS, BAND_ROWS = 25, 5
 HASHES, BATCH = 250, 25
 #: Posterior probability of a true link at which a comparison is given up.
 MISS = 1e-5
-#: Classes of one bucket that a task compares at once.
-BLOCK = 500
+#: Classes of one bucket that a task compares at once, and about the most bytes of their shingle sets.
+BLOCK, BLOCK_BYTES = 500, 16 << 20
 
 _SIGNED = "struct<n_shingles:int,set_a:bigint,set_b:bigint,signature:binary,bands:array<bigint>>"
 
@@ -145,30 +146,60 @@ def _probable(similarity: float):
     return probable
 
 
-def _links_of_block(percent: int):
-    """Links that join the classes inside one block of a bucket, or of two blocks of it.
+class _Block:
+    """Classes of one block of a bucket, or of two blocks of it, whose pairs are compared by signature.
 
     A pair shows up in each bucket it shares; only the first shared band compares it.
     """
 
+    def __init__(self, band: int, one: int, other: int, members: pa.Array, percent: int):
+        self.ids, groups, self.block, self.size = (
+            members.field(k).to_numpy(zero_copy_only=False) for k in ("id", "joined", "block", "n_shingles")
+        )
+        self.groups, self.signatures = groups.copy(), _matrix(members.field("signature"))
+        self.bands = members.field("bands").flatten().to_numpy(zero_copy_only=False).reshape(-1, BANDS)
+        self.band, self.one, self.other, self.percent = band, one, other, percent
+
+    def partners(self, i: int) -> np.ndarray:
+        """Places of the classes that are not yet joined with the one at ``i`` and may be linked with it."""
+        size = self.size
+        may = (self.groups != self.groups[i]) & (100 * np.minimum(size, size[i]) >= self.percent * np.maximum(size, size[i]))
+        may &= (self.ids > self.ids[i]) if self.one == self.other else (self.block == self.other) & (self.block[i] == self.one)
+        far = np.flatnonzero(may)
+        far = far[(self.bands[far] == self.bands[i]).argmax(axis=1) == self.band]
+        return far[_survivors(self.signatures, np.full(len(far), i), far, self.percent / 100)]
+
+
+def _paired_in_block(percent: int):
+    """The classes of a block that may have a link in it."""
+
+    def paired(bands: pa.Array, lefts: pa.Array, rights: pa.Array, members: pa.Array) -> pa.Array:
+        out = []
+        for band, one, other, rows in zip(bands.to_pylist(), lefts.to_pylist(), rights.to_pylist(), members):
+            block = _Block(band, one, other, rows.values, percent)
+            some = np.zeros(len(block.ids), bool)
+            for i in range(len(some)):
+                far = block.partners(i)
+                some[far] = True
+                some[i] |= len(far) > 0
+            out.append([dict(id=int(block.ids[i]), joined=int(block.groups[i]), block=int(block.block[i])) for i in np.flatnonzero(some)])
+        return pa.array(out, pa.list_(pa.struct([("id", pa.int64()), ("joined", pa.int64()), ("block", pa.int32())])))
+
+    return F.arrow_udf(paired, "array<struct<id:bigint,joined:bigint,block:int>>")
+
+
+def _links_of_block(percent: int):
+    """Links that join the classes of a block, confirmed on their shingle sets."""
+
     def links(bands: pa.Array, lefts: pa.Array, rights: pa.Array, members: pa.Array) -> pa.Array:
         out = []
         for band, one, other, rows in zip(bands.to_pylist(), lefts.to_pylist(), rights.to_pylist(), members):
-            rows = rows.values
-            ids, groups, block = (rows.field(k).to_numpy(zero_copy_only=False) for k in ("id", "joined", "block"))
-            groups, sets = groups.copy(), [s.values.to_numpy(zero_copy_only=False) for s in rows.field("set")]
-            size, signatures = np.array([len(s) for s in sets]), _matrix(rows.field("signature"))
+            block = _Block(band, one, other, rows.values, percent)
+            ids, groups, size = block.ids, block.groups, block.size
+            sets = [s.values.to_numpy(zero_copy_only=False) for s in rows.values.field("set")]
             found = []
             for i in range(len(ids)):
-                may = (groups != groups[i]) & (100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i]))
-                may &= (ids > ids[i]) if one == other else (block == other) & (block[i] == one)
-                far = np.flatnonzero(may)
-                far = far[_survivors(signatures, np.full(len(far), i), far, percent / 100)]
-                if not len(far):
-                    continue
-                same = signatures[far, : BANDS * BAND_ROWS] == signatures[i, : BANDS * BAND_ROWS]
-                first = same.reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1)
-                for j in far[first == band]:
+                for j in block.partners(i):
                     if groups[i] == groups[j]:
                         continue
                     common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
@@ -213,11 +244,12 @@ def _groups(texts: DataFrame, percent: int) -> DataFrame:
         )
     )
     linkable = classes.filter("class_id is not null").withColumnRenamed("class_id", "id")
-    banded = linkable.select("id", F.posexplode("bands").alias("band", "value"))
-    shared = banded.groupBy("band", "value").agg(F.min("id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
+    banded = linkable.select("id", "n_shingles", F.posexplode("bands").alias("band", "value"))
+    buckets = banded.groupBy("band", "value").agg(F.min("id").alias("hub"), F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    shared = buckets.filter("n > 1")
     members = keep(banded.join(shared, ["band", "value"]))
 
-    signatures = linkable.select("id", "signature")
+    signatures, signed_bands = linkable.select("id", "signature"), linkable.select("id", "n_shingles", "signature", "bands")
     spokes = members.filter("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     probable = (
         spokes.join(signatures.toDF("a", "left"), "a")
@@ -231,20 +263,26 @@ def _groups(texts: DataFrame, percent: int) -> DataFrame:
     joined = by_hub.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("joined"))
     others = members.filter("id <> hub").join(joined, "id", "left").withColumn("joined", F.coalesce("joined", "id"))
     apart = others.groupBy("band", "value").agg(F.min("joined").alias("least"), F.max("joined").alias("most"))
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    dealt = keep(
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, 8 * F.col("shingles") / BLOCK_BYTES)).cast("int")
+    dealt = (
         others.join(apart.filter("least <> most"), ["band", "value"], "left_semi")
         .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
         .select("band", "value", "left", "right", "id", "joined", "block")
     )
-    member = F.struct("id", "joined", "block", "signature", "set")
+    place, known = ["band", "value", "left", "right"], ["id", "joined", "block", "n_shingles", "signature", "bands"]
+
+    def gathered(classes: DataFrame, columns: list[str]) -> DataFrame:
+        return classes.groupBy(*place).agg(F.collect_list(F.struct(*columns)).alias("members"))
+
+    paired = keep(
+        gathered(dealt.join(signed_bands, "id"), known).select(
+            *place, F.inline(_paired_in_block(percent)("band", "left", "right", "members"))
+        )
+    )
     between = (
-        dealt.join(signatures, "id")
-        .join(_sets_of(dealt, texts), "id")
-        .groupBy("band", "value", "left", "right")
-        .agg(F.collect_list(member).alias("members"))
+        gathered(paired.join(signed_bands, "id").join(_sets_of(paired, texts), "id"), [*known, "set"])
         .select(F.explode(_links_of_block(percent)("band", "left", "right", "members")).alias("link"))
         .select("link.a", "link.b")
     )
@@ -312,12 +350,13 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id"
     under one key are judged each by itself.  Rows without a key all stay.
     """
     row, groups = _groups_of_rows(docs, percent, key, text)
-    groups = Steps(docs, "near_duplicates")(groups.filter("row is not null").select("row", "kept"))
-    dropped = groups.filter("not kept").select(F.col("row").alias("_row")).distinct()
-    repeated = groups.filter("kept").groupBy(F.col("row").alias("_row")).count().filter("count > 1").select("_row")
+    name = unused_name(docs, "row")
+    groups = Steps(docs, "near_duplicates")(groups.filter("row is not null").select(F.col("row").alias(name), "kept"))
+    dropped = groups.filter("not kept").select(name).distinct()
+    repeated = groups.filter("kept").groupBy(name).count().filter("count > 1").select(name)
     # Whole texts move once, by the same plan at every size.
-    kept = docs.withColumn("_row", row).join(dropped.hint("merge"), "_row", "left_anti")
+    kept = docs.withColumn(name, row).join(dropped.hint("merge"), name, "left_anti")
     if repeated.isEmpty():
         return kept.select(docs.columns)
-    single = kept.join(repeated, "_row", "left_anti").select(docs.columns)
-    return single.unionByName(kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns))
+    single = kept.join(repeated, name, "left_anti").select(docs.columns)
+    return single.unionByName(kept.join(repeated, name, "left_semi").dropDuplicates([name]).select(docs.columns))

@@ -87,4 +87,4 @@ def spread_over_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> Dat
     An existing ``shard`` column is replaced.  Partitions follow the shard but
     are split where one grows large, so no task holds a whole shard.
     """
-    return docs.withColumn("shard", shard_of(key, shards)).hint("rebalance", "shard")
+    return docs.withColumn("shard", shard_of(docs[key], shards)).hint("rebalance", "shard")

@@ -9,6 +9,14 @@ from pyspark.sql import DataFrame
 from jobsmith.session import run_folder
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 class Steps:
     """Writes frames as Parquet tables of one run.
 
