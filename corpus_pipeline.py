@@ -12,17 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobsmith.llm.decontamination import drop_leaking
 from jobsmith.llm.jobs import SHARDS, SOURCE_WEIGHTS, language_model
-from jobsmith.llm.language import keep_known_languages
-from jobsmith.llm.mixing import mix_sources, repeat_by_copies, weights_in_turn
+from jobsmith.llm.language import keep_languages
+from jobsmith.llm.mixing import draw_mix, weights_in_turn
 from jobsmith.llm.near_duplicates import drop_near_duplicates
 from jobsmith.llm.sharding import spread_over_shards
 from jobsmith.llm.tables import Steps
 from jobsmith.sources.tables import read_table
 
+#: Languages of the corpus; None for all that the labelled documents teach.
+LANGUAGES: tuple[str, ...] | None = None
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are in no language: null ones and those without a letter."""
-    return keep_known_languages(docs, language_model(spark, sf_dir))
+    """Write the language found into ``lang``; drop texts in no language or none of ``LANGUAGES``."""
+    return keep_languages(docs, language_model(spark, sf_dir), LANGUAGES)
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +40,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
-    return repeat_by_copies(mix_sources(docs, weights_in_turn(docs, SOURCE_WEIGHTS)))
+    return draw_mix(docs, weights_in_turn(docs, SOURCE_WEIGHTS))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
