@@ -43,7 +43,7 @@ def merge_keep_first(stored: DataFrame, new: DataFrame) -> DataFrame:
     origin = F.when(F.col("_o") == 0, F.lit("stored")).otherwise(F.lit("new"))
     if stored.isEmpty():
         return n.select("url", origin.alias("origin"), "seq", "page_id", *POSTING_FIELDS)
-    both = s.unionByName(n)
+    both = append_rows(s, n)
     first = F.min(F.struct("_o", "seq", "fetched_at", "page_id", *POSTING_FIELDS)).alias("_k")
     merged = both.groupBy("url").agg(first)
     return merged.select("url", "_k.*").select("url", origin.alias("origin"), "seq", "page_id", *POSTING_FIELDS)

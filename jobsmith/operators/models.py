@@ -10,6 +10,7 @@ split is repeatable and independent of partitioning.
 from __future__ import annotations
 
 import logging
+import re
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
@@ -17,12 +18,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher, HashingTF, IDF, Normalizer, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsmith.functions.text import NON_WORD
+from jobsmith.rules import DEFAULT_RULES, Rules
 from jobsmith.schemas import POSTING_FIELDS
+from jobsmith.session import run_folder
+from jobsmith.sources.tables import store
 
 log = logging.getLogger(__name__)
 
@@ -47,11 +50,12 @@ def _text(df: DataFrame) -> DataFrame:
     return df.withColumn("_text", F.concat_ws(" ", F.col("title_cleaned"), F.col("Description")))
 
 
-def _text_stages(prefix: str = "") -> list:
+def _text_stages(least_postings: int = 0) -> list:
+    """Words as weighted features; those found in fewer than ``least_postings`` postings count nothing."""
     return [
         RegexTokenizer(inputCol="_text", outputCol="_tok", pattern=NON_WORD, toLowercase=True),
         HashingTF(inputCol="_tok", outputCol="_tf", numFeatures=HASH_FEATURES),
-        IDF(inputCol="_tf", outputCol="_tfidf"),
+        IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=least_postings),
     ]
 
 
@@ -72,67 +76,22 @@ class ModelReport:
         return self.model_value > self.baseline_value if higher_is_better else self.model_value < self.baseline_value
 
 
-IMPUTE_CATEGORIES = ("primary_location", "experience_level", "industry", "company_size")
-
-
-def salary_imputation(postings: DataFrame, folds: int = 5, regularization: float = 1.0) -> tuple[DataFrame, ModelReport]:
-    """Fill NULL salary averages with a robust (Huber) regression on text and categories.
-
-    The model learns the logarithm of the salary, so that few very high ones do
-    not bend it.  Predictions are clipped to the observed salary range, so they
-    are never NULL and never outside it.  The report compares the held-out mean
-    absolute error with predicting the training median.  When no posting states
-    a salary there is nothing to learn from, and every estimate is NULL.
-    """
-    base = _text(_fill_categories(postings, IMPUTE_CATEGORIES)).withColumn("_hold", holdout_flag(folds))
-    observed = base.filter(F.col("salary_average").isNotNull())
-    train = observed.filter(~F.col("_hold")).withColumn("_log", F.log1p("salary_average")).persist()
-    # A bounded sketch: an exact median would gather every training salary in one task.
-    median = train.agg(F.percentile_approx("salary_average", 0.5, 10_000)).first()[0]
-    columns = ("source_partition", "source_offset", F.col("salary_average").isNull().alias("imputed"))
-    if median is None:
-        train.unpersist()
-        estimate = F.col("salary_average").cast("double").alias("salary_estimate")
-        return base.select(*columns, estimate), ModelReport("salary_imputation", "mae", 0.0, 0.0, 0)
-    stages = _text_stages() + _categorical_stages(IMPUTE_CATEGORIES) + [
-        VectorAssembler(inputCols=["_tfidf", CATEGORY_VECTOR], outputCol="_features"),
-        LinearRegression(
-            featuresCol="_features", labelCol="_log", predictionCol="_pred", loss="huber", regParam=regularization,
-            maxIter=30,
-        ),
-    ]
-    model = Pipeline(stages=stages).fit(train)
-    train.unpersist()
-    lo, hi = observed.agg(F.min("salary_average"), F.max("salary_average")).first()
-    estimate = F.least(F.greatest(F.expm1("_pred"), F.lit(lo)), F.lit(hi))
-    held = model.transform(observed.filter("_hold")).agg(
-        F.avg(F.abs(estimate - F.col("salary_average"))).alias("mae"),
-        F.avg(F.abs(F.lit(median) - F.col("salary_average"))).alias("base"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    report = ModelReport("salary_imputation", "mae", float(held["mae"] or 0.0), float(held["base"] or 0.0), held["n"])
-    log.info("salary_imputation held-out MAE %.3f vs median baseline %.3f on %d rows",
-             report.model_value, report.baseline_value, report.held_out_rows)
-    scored = model.transform(base)
-    return scored.select(*columns, F.coalesce(F.col("salary_average"), estimate).alias("salary_estimate")), report
-
-
 BANDS = ("Low", "Medium", "High")
 
 
-def _classifier(categories: tuple[str, ...] = ()) -> list:
+def _classifier(categories: tuple[str, ...], regularization: float) -> list:
     hashed = _categorical_stages(categories) if categories else []
-    return _text_stages() + hashed + [
+    return _text_stages(0 if categories else WORD_IN) + hashed + [
         VectorAssembler(inputCols=["_tfidf", *[CATEGORY_VECTOR] * len(hashed)], outputCol="_features"),
         LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_pred_idx",
-                           probabilityCol="_prob", regParam=0.01, maxIter=30, family="multinomial"),
+                           probabilityCol="_prob", regParam=regularization, maxIter=30, family="multinomial"),
     ]
 
 
-def _fit_classifier(train: DataFrame, label_col: str, categories: tuple[str, ...] = ()):
+def _fit_classifier(train: DataFrame, label_col: str, categories: tuple[str, ...] = (), regularization: float = 0.01):
     """Index labels on the training rows only, then fit; returns (model, labels)."""
     indexer = StringIndexer(inputCol=label_col, outputCol="_label").fit(train)
-    model = Pipeline(stages=_classifier(categories)).fit(indexer.transform(train))
+    model = Pipeline(stages=_classifier(categories, regularization)).fit(indexer.transform(train))
     return model, list(indexer.labels)
 
 
@@ -161,7 +120,8 @@ def _majority(df: DataFrame, col: str) -> str:
 def salary_band_classifier(postings: DataFrame, folds: int = 5) -> tuple[DataFrame, ModelReport]:
     """Predict Low / Medium / High for postings without a usable salary, from their text."""
     base = _text(_fill_categories(postings, ("primary_location", "experience_level", "industry")))
-    base = base.withColumn("_hold", holdout_flag(folds)).persist()
+    columns = ("source_partition", "source_offset", "salary_category", "primary_location", "experience_level", "industry", "_text")
+    base = store(base.select(*columns, holdout_flag(folds).alias("_hold")), run_folder(postings.sparkSession, "band_model"))
     stated = base.filter(F.col("salary_category").isin(*BANDS))
     train = stated.filter(~F.col("_hold"))
     model, labels = _fit_classifier(train, "salary_category", ("primary_location", "experience_level", "industry"))
@@ -182,21 +142,37 @@ def salary_band_classifier(postings: DataFrame, folds: int = 5) -> tuple[DataFra
     return out, report
 
 
-def industry_text_classifier(postings: DataFrame, folds: int = 5) -> tuple[DataFrame, ModelReport]:
-    """Learn industries from the text of postings the keyword rule labels, then label all.
+#: Postings that a word must stand in before the industry model listens to it; rarer ones only name a posting.
+WORD_IN = 5
+#: How strongly the industry model is held back from trusting single words; tried in turn on a part of the training rows.
+STRENGTHS = (0.05, 0.5, 5.0)
+
+
+def _without_keywords(text: Column, rules: Rules) -> Column:
+    terms = {t for rule in rules.industries for t in (*rule.title_terms, *rule.description_terms)}
+    return F.regexp_replace(F.lower(text), "|".join(re.escape(t) for t in sorted(terms, key=len, reverse=True)), " ")
 
-    The rule's non-default labels are the training signal; the model sees
-    every word of title and description, so it can place postings the rule
-    leaves at the default label.
+
+def industry_text_classifier(postings: DataFrame, folds: int = 5, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, ModelReport]:
+    """Learn industries from the words that come with the rule's keywords, then label all postings.
+
+    The rule's labels teach the model, but it never sees the keywords themselves.
+    So it has to tell an industry by other words, and can find postings that the
+    rule misses.  The rule's default label is an answer too: none of these.
     """
-    base = _text(postings).withColumn("_hold", holdout_flag(folds)).persist()
-    labelled = base.filter(F.col("industry") != "Other")
-    train = labelled.filter(~F.col("_hold"))
-    model, labels = _fit_classifier(train, "industry")
-    acc, baseline, n = _held_out_accuracy(
-        _predict_label(model, labels, labelled.filter(F.col("_hold"))), "industry", "_predicted",
-        _majority(train, "industry"),
-    )
+    text = _without_keywords(F.concat_ws(" ", "title_cleaned", "Description"), rules)
+    columns = ("source_partition", "source_offset", "industry", text.alias("_text"), holdout_flag(folds).alias("_hold"))
+    base = store(postings.select(*columns), run_folder(postings.sparkSession, "industry_model"))
+    train = base.filter("not _hold")
+    majority = _majority(train, "industry")
+
+    tried = F.pmod(F.xxhash64("source_offset", "source_partition"), F.lit(4)) == 0
+    scores = {}
+    for strength in STRENGTHS:
+        model, labels = _fit_classifier(train.filter(~tried), "industry", regularization=strength)
+        scores[strength] = _held_out_accuracy(_predict_label(model, labels, train.filter(tried)), "industry", "_predicted", majority)[0]
+    model, labels = _fit_classifier(train, "industry", regularization=max(scores, key=lambda s: (scores[s], s)))
+    acc, baseline, n = _held_out_accuracy(_predict_label(model, labels, base.filter("_hold")), "industry", "_predicted", majority)
     report = ModelReport("industry_text_classifier", "accuracy", acc, baseline, n)
     log.info("industry_text_classifier held-out accuracy %.3f vs majority %.3f on %d rows", acc, baseline, n)
     out = _predict_label(model, labels, base).select(
@@ -214,10 +190,8 @@ def posting_topic_clusters(postings: DataFrame, k: int = 12, seed: int = 11) ->
 
     Returns (posting -> topic, topic -> its ten most frequent description words).
     """
-    # Only the columns the model uses are cached, so unused ones are pruned from the plan.
-    base = postings.select(
-        "source_partition", "source_offset", F.coalesce(F.col("Description"), F.lit("")).alias("_text")
-    ).persist()
+    texts = postings.select("source_partition", "source_offset", F.coalesce(F.col("Description"), F.lit("")).alias("_text"))
+    base = store(texts, run_folder(postings.sparkSession, "topic_model"))
     stages = _text_stages() + [
         Normalizer(inputCol="_tfidf", outputCol="_unit"),
         KMeans(featuresCol="_unit", predictionCol="_topic", k=k, seed=seed, maxIter=30),

@@ -1,19 +1,42 @@
-"""Comparing each row with the one before it, when one group may hold a large share of all rows.
+"""Comparing and adding up rows in order, when one group may hold a large share of all rows.
 
 A window over a whole group puts the group in one task.  Here the sorted rows are
-cut into slices of about equal size; each slice is compared on its own, and a
+cut into slices of about equal size; each slice is worked on by itself, and a
 summary with one row per group and slice carries over what crosses their borders.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsmith.session import run_folder
 from jobsmith.sources.tables import store
 
 
+def _in_slices(rows: DataFrame, group: str, order: tuple[str, ...], slices: int | None) -> DataFrame:
+    """``rows`` sorted into ``_slice``s, by group and order."""
+    slices = slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid = rows.repartitionByRange(slices, group, *order).withColumn("_slice", F.spark_partition_id())
+    return store(laid, run_folder(rows.sparkSession, "ordered"))
+
+
+def sums_before(rows: DataFrame, group: str, order: tuple[str, ...], amount: str, name: str, slices: int | None = None) -> DataFrame:
+    """``rows`` with ``name``: the sum of ``amount`` over the rows before this one in its group.
+
+    ``order`` must tell the rows of a group apart, and groups must not be null.
+    """
+    laid = _in_slices(rows, group, order, slices)
+
+    def before(window, value) -> Column:
+        return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    totals = laid.groupBy(group, "_slice").agg(F.sum(amount).alias("_total"))
+    starts = totals.select(group, "_slice", before(Window.partitionBy(group).orderBy("_slice"), "_total").alias("_start"))
+    inner = laid.withColumn(name, before(Window.partitionBy(group, "_slice").orderBy(*order), amount))
+    return inner.join(starts, [group, "_slice"]).select(*rows.columns, (F.col("_start") + F.col(name)).alias(name))
+
+
 def stretches(rows: DataFrame, group: str, order: tuple[str, ...], value: str, slices: int | None = None) -> DataFrame:
     """``rows`` with ``stretch`` and ``starts``.
 
@@ -22,12 +45,7 @@ def stretches(rows: DataFrame, group: str, order: tuple[str, ...], value: str, s
     next one; stretches count from 1.  ``order`` must tell the rows of a group
     apart.  Null groups form one group.
     """
-    spark = rows.sparkSession
-    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid = store(
-        rows.repartitionByRange(slices, group, *order).withColumn("_slice", F.spark_partition_id()),
-        run_folder(spark, "stretches"),
-    )
+    laid = _in_slices(rows, group, order, slices)
     within = Window.partitionBy(group, "_slice").orderBy(*order)
     turns = (F.row_number().over(within) > 1) & ~F.col(value).eqNullSafe(F.lag(value).over(within))
     inner = laid.withColumn("_turn", turns.cast("long")).withColumn("_turns", F.sum("_turn").over(within))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from jobsmith.functions.text import words
 from jobsmith.functions.time import seconds_between, utc_date
 from jobsmith.operators.curate import with_curated_fields
-from jobsmith.operators.messages import has_content
+from jobsmith.operators.messages import content_digest, has_content
 from jobsmith.rules import DEFAULT_RULES, Rules
 from jobsmith.schemas import POSTING_FIELDS
 
@@ -25,24 +25,25 @@ from jobsmith.schemas import POSTING_FIELDS
 def distinct_postings(decoded: DataFrame) -> DataFrame:
     """Decoded envelopes (with topic, partition, offset) -> one row per content.
 
-    Envelopes that landed more than once need no separate deduplication: the
-    copies share their content, so they fall in the same group, leave the
-    first and last sighting unchanged, and are counted once by the distinct
-    count of (topic, partition, offset) behind ``sends``.  A report that does
-    not use ``sends`` has that distinct count pruned away by the optimizer,
-    which leaves one shuffle, on content, over the whole topic.
+    Contents are told apart by a digest, and their texts are folded before the
+    shuffle, so a posting sent many times moves once per task.  Envelopes that
+    landed more than once leave the first and last sighting unchanged; ``sends``
+    counts each (topic, partition, offset) once.  It comes from an aggregate of
+    its own that moves no text, and which the optimizer drops from reports that
+    do not use it.
     """
+    rows = decoded.withColumn("_content", content_digest())
     first = F.min(F.struct(F.col("kafka_timestamp"), F.col("partition"), F.col("offset")))
-    sends = F.count_distinct(F.struct("topic", "partition", "offset"))
-    grouped = (
-        decoded.filter(has_content())
-        .groupBy(*POSTING_FIELDS)
-        .agg(first.alias("_first"), F.max("kafka_timestamp").alias("last_seen"), sends.alias("sends"))
+    grouped = rows.groupBy("_content").agg(
+        first.alias("_first"), F.max("kafka_timestamp").alias("last_seen"), F.any_value(F.struct(*POSTING_FIELDS)).alias("_texts")
     )
-    return grouped.select(
+    sends = rows.groupBy("_content").agg(F.count_distinct("topic", "partition", "offset").alias("sends"))
+    # Empty contents form a single group, dropped only here: an earlier filter would parse each message twice.
+    filled = grouped.filter(F.coalesce(*(F.col(f"_texts.{f}") for f in POSTING_FIELDS)).isNotNull())
+    return filled.join(sends, "_content", "left").select(
         F.col("_first.partition").alias("source_partition"),
         F.col("_first.offset").alias("source_offset"),
-        *POSTING_FIELDS,
+        *(F.col(f"_texts.{f}").alias(f) for f in POSTING_FIELDS),
         F.col("_first.kafka_timestamp").alias("first_seen"),
         "last_seen",
         "sends",
@@ -232,32 +233,34 @@ def approx_salary_quantiles_by_city(p: DataFrame, accuracy: int = 10_000) -> Dat
     )
 
 
-def daily_new_postings(distinct: DataFrame) -> DataFrame:
-    return distinct.groupBy(utc_date(F.col("first_seen")).alias("day")).agg(F.count(F.lit(1)).alias("new_postings"))
+def _contents_by_day(landed: DataFrame) -> DataFrame:
+    """(day, content, messages) of decoded envelopes; content is null where all fields are.  No text is moved."""
+    content = F.when(has_content(), content_digest()).alias("content")
+    once = landed.select("topic", "partition", "offset", utc_date(F.col("kafka_timestamp")).alias("day"), content).distinct()
+    return once.groupBy("day", "content").agg(F.count(F.lit(1)).alias("messages"))
 
 
-def daily_posting_counts(decoded: DataFrame, distinct: DataFrame) -> DataFrame:
-    """messages, distinct contents and first sightings per UTC day."""
-    per_content = decoded.groupBy(utc_date(F.col("kafka_timestamp")).alias("day"), *POSTING_FIELDS).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    per_day = per_content.groupBy("day").agg(
-        F.sum("_n").cast("bigint").alias("messages"), F.count_if(has_content()).alias("contents")
-    )
-    new = daily_new_postings(distinct)
-    return per_day.join(new, "day", "left").select(
+def _new_by_day(by_day: DataFrame) -> DataFrame:
+    first = by_day.filter(F.col("content").isNotNull()).groupBy("content").agg(F.min("day").alias("day"))
+    return first.groupBy("day").agg(F.count(F.lit(1)).alias("new_postings"))
+
+
+def daily_posting_counts(landed: DataFrame) -> DataFrame:
+    """messages, distinct contents and first sightings per UTC day, envelopes that landed twice counting once."""
+    by_day = _contents_by_day(landed)
+    per_day = by_day.groupBy("day").agg(F.sum("messages").alias("messages"), F.count("content").alias("contents"))
+    return per_day.join(_new_by_day(by_day), "day", "left").select(
         "day", "messages", "contents", F.coalesce(F.col("new_postings"), F.lit(0)).cast("bigint").alias("new_postings")
     )
 
 
-def daily_trend_7d(decoded: DataFrame, distinct: DataFrame) -> DataFrame:
+def daily_trend_7d(landed: DataFrame) -> DataFrame:
     """Trailing seven-day mean of new postings over a gap-free calendar."""
-    span = decoded.agg(
+    span = landed.agg(
         F.min(utc_date(F.col("kafka_timestamp"))).alias("lo"), F.max(utc_date(F.col("kafka_timestamp"))).alias("hi")
     )
     days = span.filter(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    new = daily_new_postings(distinct)
-    filled = days.join(new, "day", "left").select(
+    filled = days.join(_new_by_day(_contents_by_day(landed)), "day", "left").select(
         "day", F.coalesce(F.col("new_postings"), F.lit(0)).cast("bigint").alias("new_postings")
     )
     # One row per calendar day, so the global window sees only the date range.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from jobsmith.functions.text import utf8_text
 from jobsmith.functions.time import seconds_between
-from jobsmith.operators.messages import delivery_tally
+from jobsmith.operators.messages import content_digest, delivery_tally
 from jobsmith.schemas import POSTING_FIELDS
 
 # Offsets per block for per-partition sequence work.
@@ -107,8 +107,9 @@ def message_key_skew(envelopes: DataFrame, k: int = 20) -> DataFrame:
 
 
 def job_id_collisions(curated: DataFrame) -> DataFrame:
-    """job ids carried by rows of at least two different contents."""
-    per_content = curated.groupBy("job_id", *POSTING_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
+    """job ids carried by rows of at least two different contents; envelopes that landed twice count once."""
+    once = curated.select("topic", "partition", "offset", "job_id", content_digest().alias("content")).distinct()
+    per_content = once.groupBy("job_id", "content").agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_content.groupBy("job_id")
         .agg(F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("contents"))

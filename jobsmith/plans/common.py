@@ -27,8 +27,11 @@ def unique_job_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decoded_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Envelopes landed once each, decoded, with topic, partition and offset kept."""
-    return decode_messages(unique_job_envelopes(spark, data_dir), keep=("topic", "partition", "offset"))
+    """Envelopes landed once each, decoded, with topic, partition and offset kept.
+
+    Decoding comes first, so that only the fields a job uses are moved to find repeats.
+    """
+    return dedupe_envelopes(decoded_landed(spark, data_dir))
 
 
 def decoded_landed(spark: SparkSession, data_dir: str) -> DataFrame:

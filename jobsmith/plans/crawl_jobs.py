@@ -7,12 +7,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsmith.operators import lifecycle
 from jobsmith.operators import pages as G
 from jobsmith.operators.crawl_cost import crawl_cost
 from jobsmith.operators.graph import reachable
 from jobsmith.operators.history import version_history
-from jobsmith.operators.merge import merge_keep_first
+from jobsmith.operators.merge import append_rows, merge_keep_first
 from jobsmith.operators.messages import decode_messages, encode_messages, never_sent
+from jobsmith.operators.rebalance import spread_evenly
 from jobsmith.plans import common as C
 from jobsmith.schemas import POSTING_FIELDS
 from jobsmith.session import run_folder
@@ -79,6 +81,18 @@ def posting_version_history(spark, data_dir, out: str | None = None):
     return store(history, out or run_folder(spark, "posting_versions"))
 
 
+def withdrawn_postings(spark, data_dir, prefix: str = G.POSTING_PREFIX):
+    """Postings that the site has taken down, and how often the topic still advertised them."""
+    landed = C.decoded_landed(spark, data_dir)
+    return lifecycle.withdrawn_postings(_pages(spark, data_dir), read_table(spark, data_dir, C.POSTING_SHEET), landed, prefix)
+
+
+def posting_journey(spark, data_dir, prefix: str = G.POSTING_PREFIX):
+    """When each posting address reached every stage from listing link to topic, and the first stage it missed."""
+    landed = C.decoded_landed(spark, data_dir)
+    return lifecycle.posting_journey(_pages(spark, data_dir), read_table(spark, data_dir, C.POSTING_SHEET), landed, prefix)
+
+
 def category_salary_stats(spark, data_dir):
     """Salary statistics per crawler category through listing links to extracted postings."""
     return G.category_salary_stats(read_table(spark, data_dir, C.CRAWL_SEEDS), _pages(spark, data_dir))
@@ -106,7 +120,7 @@ def archive_postings(spark, data_dir, folder: str | None = None):
     new = G.extract_postings(_pages(spark, data_dir)).select(*POSTING_FIELDS)
     A.append_archive(new, folder)
     stored = read_posting_archive(spark, data_dir).select(*POSTING_FIELDS)
-    return stored.unionByName(A.read_appended(spark, folder))
+    return append_rows(stored, A.read_appended(spark, folder))
 
 
 def merge_postings_keep_first(spark, data_dir, out: str | None = None):
@@ -138,6 +152,17 @@ def archive_to_topic(spark, data_dir, sink: TopicSink | None = None):
     return result.sent.select(*POSTING_FIELDS, "key", "value")
 
 
+def rebalance_topic(spark, data_dir, partitions: int = 6, sink: TopicSink | None = None):
+    """Publish the postings topic anew, its postings spread evenly over the partitions."""
+    sink = sink or TopicSink(topic="jobs_topic_even", folder=run_folder(spark, "even_envelopes"))
+    spread = spread_evenly(read_table(spark, data_dir, C.JOB_MESSAGES), partitions)
+    sent = publish(spread, sink, max_value_bytes=None).sent
+    return sent.select(
+        F.col("source_topic").alias("topic"), F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"),
+        F.col("partition").alias("new_partition"), F.col("offset").alias("new_offset"),
+    )
+
+
 def publish_postings(spark, data_dir, sink: TopicSink | None = None):
     """Publish every stored posting as a keyed JSON envelope and tally the batch."""
     sheet = read_table(spark, data_dir, C.POSTING_SHEET)

@@ -16,7 +16,8 @@ ROUTED_COLUMNS = (
 
 
 def routed_unique_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.route_logs(dedupe_envelopes(read_table(spark, data_dir, LOG_MESSAGES)))
+    """Events of envelopes landed once each, routed first so that only the fields a report uses are moved."""
+    return dedupe_envelopes(L.route_logs(read_table(spark, data_dir, LOG_MESSAGES), keep=("topic",)))
 
 
 def log_level_daily_counts(spark, data_dir):

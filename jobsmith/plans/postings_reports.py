@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobsmith.functions.salary import salary_terms
 from jobsmith.functions.time import utc_date
-from jobsmith.operators import companies, history
+from jobsmith.operators import companies, history, places
 from jobsmith.operators import postings as P
 from jobsmith.operators import topic as T
 from jobsmith.operators.curate import curate, with_curated_fields
@@ -39,7 +39,7 @@ def distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _curated_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_curated_fields(C.decoded_unique(spark, data_dir))
+    return dedupe_envelopes(with_curated_fields(C.decoded_landed(spark, data_dir)))
 
 
 def salary_stats_by_city(spark, data_dir):
@@ -130,6 +130,11 @@ def company_directory(spark, data_dir):
     return companies.company_directory(C.distinct(spark, data_dir))
 
 
+def normalise_locations(spark, data_dir):
+    """Every place that each distinct posting names."""
+    return places.named_places(C.distinct(spark, data_dir))
+
+
 def open_postings_daily(spark, data_dir):
     """Postings opened, closed and open per UTC day and primary location."""
     return history.open_postings_daily(C.curated_distinct(spark, data_dir))
@@ -153,14 +158,12 @@ def approx_salary_quantiles_by_city(spark, data_dir):
 
 def daily_posting_counts(spark, data_dir):
     """Messages, distinct contents and first sightings per UTC day."""
-    decoded = C.decoded_unique(spark, data_dir)
-    return P.daily_posting_counts(decoded, P.distinct_postings(decoded))
+    return P.daily_posting_counts(C.decoded_landed(spark, data_dir))
 
 
 def daily_trend_7d(spark, data_dir):
     """Seven-day trailing mean of new postings with missing days as zero."""
-    decoded = C.decoded_unique(spark, data_dir)
-    return P.daily_trend_7d(decoded, P.distinct_postings(decoded))
+    return P.daily_trend_7d(C.decoded_landed(spark, data_dir))
 
 
 def approx_distinct_companies_daily(spark, data_dir, rsd: float = 0.01):
@@ -181,7 +184,7 @@ def approx_top_titles(spark, data_dir, k: int = 20):
 
 def job_id_collisions(spark, data_dir):
     """job ids shared by postings of different content."""
-    return T.job_id_collisions(_curated_unique(spark, data_dir))
+    return T.job_id_collisions(with_curated_fields(C.decoded_landed(spark, data_dir)))
 
 
 def unparsed_salary_report(spark, data_dir):

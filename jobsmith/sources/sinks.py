@@ -45,17 +45,18 @@ class PublishResult:
     total: int
 
 
-def publish(envelopes: DataFrame, sink: TopicSink, max_value_bytes: int = DEFAULT_MAX_VALUE_BYTES) -> PublishResult:
+def publish(envelopes: DataFrame, sink: TopicSink, max_value_bytes: int | None = DEFAULT_MAX_VALUE_BYTES) -> PublishResult:
     """Send ``key``/``value`` envelopes; values over the size cap are not sent and count as failed.
 
     Envelopes are first stored in a folder of their own and sent from there, so
     ``sent`` holds exactly what this call sent, whatever the topic held before.
     Counts are gathered while they are stored.  A broker or file-system error
-    fails the job.
+    fails the job.  A ``partition`` column says where each envelope goes; without
+    one the broker decides by key.
     """
     if not (sink.bootstrap_servers or sink.folder):
         raise ValueError("a topic sink needs bootstrap servers or a folder")
-    fits = F.length(F.col("value")) <= max_value_bytes
+    fits = F.lit(True) if max_value_bytes is None else F.length(F.col("value")) <= max_value_bytes
     obs = Observation("publish")
     tagged = envelopes.withColumn("_fits", F.coalesce(fits, F.lit(True))).observe(
         obs,
@@ -66,7 +67,7 @@ def publish(envelopes: DataFrame, sink: TopicSink, max_value_bytes: int = DEFAUL
     sent = store(to_send, run_folder(envelopes.sparkSession, "sent"))
     if sink.bootstrap_servers:
         (
-            sent.select("key", "value")
+            sent.select("key", "value", *(c for c in ("partition",) if c in sent.columns))
             .write.format("kafka")
             .option("kafka.bootstrap.servers", sink.bootstrap_servers)
             .option("topic", sink.topic)

@@ -102,6 +102,46 @@ def test_experience_rules(spark):
         assert (row["experience_years"], row["experience_level"]) == case[1:], repr(case[0])
 
 
+DESCRIPTION_CASES = [
+    # (description, company name, company size, English, remote)
+    ("x\nCÔNG TY TNHH An Phú \n100-499 nhân viên\nCÔNG TY B", "CÔNG TY TNHH An Phú ", "100-499 nhân viên", False, False),
+    ("Công ty A\n25 nhân viên, 30 nhân viên", "", "25 nhân viên", False, False),
+    ("CÔNG TY\nA", "", "", False, False),
+    ("Tiếng Anh khá; REMOTE", "", "", True, True),
+    ("english, làm việc tại nhà", "", "", True, True),
+    ("bán hàng Online", "", "", False, True),
+    ("1.000 nhân viên", "", "000 nhân viên", False, False),
+    (None, None, None, False, False),
+]
+
+
+def test_description_rules(spark):
+    got = _curate_one_field(spark, "Description", [c[0] for c in DESCRIPTION_CASES])
+    for case, row in zip(DESCRIPTION_CASES, got):
+        assert tuple(row[c] for c in ("company_name", "company_size", "requires_english", "remote_work")) == case[1:], repr(case[0])
+
+
+def test_titles_are_trimmed_and_squeezed(spark):
+    cases = {"  Kế   toán\t\n trưởng ": "Kế toán trưởng", "\tA": " A", "": "", None: None, "A\xa0 B": "A\xa0 B"}
+    assert [r["title_cleaned"] for r in _curate_one_field(spark, "Title", list(cases))] == list(cases.values())
+
+
+def test_first_matching_industry_wins(spark):
+    titles = {"LOGISTICS Sales": "Logistics", "Telesales kinh doanh": "Sales", "Trưởng phòng Kinh Doanh": "Business Development", "Kế toán": "Other", None: "Other"}
+    assert [r["industry"] for r in _curate_one_field(spark, "Title", list(titles))] == list(titles.values())
+    texts = {"ngành Logistics": "Logistics", "sales, kinh doanh": "Other"}
+    assert [r["industry"] for r in _curate_one_field(spark, "Description", list(texts))] == list(texts.values())
+
+
+def test_job_id_and_processing_time(spark):
+    seconds = int(TS.timestamp())
+    rows = [(None, None, "Hà Nội, Huế", None, "CÔNG TY A", TS), (None, None, None, None, "x", TS), (None, None, "Huế", None, None, None)]
+    schema = T.StructType([*RAW_POSTING_SCHEMA.fields, T.StructField("kafka_timestamp", T.TimestampType())])
+    found = with_curated_fields(spark.createDataFrame(rows, schema).coalesce(1), clock=F.lit(TS)).collect()
+    assert [r.job_id for r in found] == [f"CÔNG TY A_Hà Nội_{seconds}", f"_{seconds}", "Huế"]
+    assert {r.processing_timestamp for r in found} == {TS}
+
+
 def test_all_null_payload_curates_to_defaults(spark):
     (row,) = _curate_one_field(spark, "Title", [None])
     assert row["salary_category"] == "Not Specified"
