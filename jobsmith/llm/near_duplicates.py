@@ -43,6 +43,8 @@ MISS = 1e-5
 #: Classes of one bucket that a task compares at once, and about the most bytes of their shingle sets.
 BLOCK, BLOCK_BYTES = 500, 16 << 20
 
+#: What names a block: the bucket's band and value, and the numbers of the blocks compared.
+_PLACE = ("band", "value", "left", "right")
 _SIGNED = "struct<n_shingles:int,set_a:bigint,set_b:bigint,signature:binary,bands:array<bigint>>"
 
 
@@ -152,13 +154,12 @@ class _Block:
     A pair shows up in each bucket it shares; only the first shared band compares it.
     """
 
-    def __init__(self, band: int, one: int, other: int, members: pa.Array, percent: int):
-        self.ids, groups, self.block, self.size = (
-            members.field(k).to_numpy(zero_copy_only=False) for k in ("id", "joined", "block", "n_shingles")
-        )
-        self.groups, self.signatures = groups.copy(), _matrix(members.field("signature"))
-        self.bands = members.field("bands").flatten().to_numpy(zero_copy_only=False).reshape(-1, BANDS)
-        self.band, self.one, self.other, self.percent = band, one, other, percent
+    def __init__(self, key: tuple, members: pa.Table, percent: int):
+        self.band, _, self.one, self.other = (part.as_py() for part in key)
+        self.ids, groups, self.block, self.size = (members[k].to_numpy() for k in ("id", "joined", "block", "n_shingles"))
+        self.groups, self.signatures = groups.copy(), _matrix(members["signature"])
+        self.bands = members["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+        self.percent = percent
 
     def partners(self, i: int) -> np.ndarray:
         """Places of the classes that are not yet joined with the one at ``i`` and may be linked with it."""
@@ -173,43 +174,38 @@ class _Block:
 def _paired_in_block(percent: int):
     """The classes of a block that may have a link in it."""
 
-    def paired(bands: pa.Array, lefts: pa.Array, rights: pa.Array, members: pa.Array) -> pa.Array:
-        out = []
-        for band, one, other, rows in zip(bands.to_pylist(), lefts.to_pylist(), rights.to_pylist(), members):
-            block = _Block(band, one, other, rows.values, percent)
-            some = np.zeros(len(block.ids), bool)
-            for i in range(len(some)):
-                far = block.partners(i)
-                some[far] = True
-                some[i] |= len(far) > 0
-            out.append([dict(id=int(block.ids[i]), joined=int(block.groups[i]), block=int(block.block[i])) for i in np.flatnonzero(some)])
-        return pa.array(out, pa.list_(pa.struct([("id", pa.int64()), ("joined", pa.int64()), ("block", pa.int32())])))
+    def paired(key: tuple, members: pa.Table) -> pa.Table:
+        block = _Block(key, members, percent)
+        some = np.zeros(len(members), bool)
+        for i in range(len(some)):
+            far = block.partners(i)
+            some[far] = True
+            some[i] |= len(far) > 0
+        return members.select([*_PLACE, "id", "joined", "block"]).filter(pa.array(some))
 
-    return F.arrow_udf(paired, "array<struct<id:bigint,joined:bigint,block:int>>")
+    return paired
 
 
 def _links_of_block(percent: int):
     """Links that join the classes of a block, confirmed on their shingle sets."""
 
-    def links(bands: pa.Array, lefts: pa.Array, rights: pa.Array, members: pa.Array) -> pa.Array:
-        out = []
-        for band, one, other, rows in zip(bands.to_pylist(), lefts.to_pylist(), rights.to_pylist(), members):
-            block = _Block(band, one, other, rows.values, percent)
-            ids, groups, size = block.ids, block.groups, block.size
-            sets = [s.values.to_numpy(zero_copy_only=False) for s in rows.values.field("set")]
-            found = []
-            for i in range(len(ids)):
-                for j in block.partners(i):
-                    if groups[i] == groups[j]:
-                        continue
-                    common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                    if 100 * common >= percent * (size[i] + size[j] - common):
-                        found.append({"a": int(ids[i]), "b": int(ids[j])})
-                        groups[groups == groups[j]] = groups[i]
-            out.append(found)
-        return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
-
-    return F.arrow_udf(links, "array<struct<a:bigint,b:bigint>>")
+    def links(key: tuple, members: pa.Table) -> pa.Table:
+        block = _Block(key, members, percent)
+        ids, groups, size = block.ids, block.groups, block.size
+        sets = [s.values.to_numpy() for s in members["set"]]
+        found = []
+        for i in range(len(ids)):
+            for j in block.partners(i):
+                if groups[i] == groups[j]:
+                    continue
+                common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * common >= percent * (size[i] + size[j] - common):
+                    found.append((ids[i], ids[j]))
+                    groups[groups == groups[j]] = groups[i]
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return links
 
 
 def _sets_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
@@ -269,22 +265,19 @@ def _groups(texts: DataFrame, percent: int) -> DataFrame:
         .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-        .select("band", "value", "left", "right", "id", "joined", "block")
+        .select(*_PLACE, "id", "joined", "block")
     )
-    place, known = ["band", "value", "left", "right"], ["id", "joined", "block", "n_shingles", "signature", "bands"]
-
-    def gathered(classes: DataFrame, columns: list[str]) -> DataFrame:
-        return classes.groupBy(*place).agg(F.collect_list(F.struct(*columns)).alias("members"))
-
+    # Each block reaches Python alone, so a task holds one at a time.
     paired = keep(
-        gathered(dealt.join(signed_bands, "id"), known).select(
-            *place, F.inline(_paired_in_block(percent)("band", "left", "right", "members"))
-        )
+        dealt.join(signed_bands, "id")
+        .groupBy(*_PLACE)
+        .applyInArrow(_paired_in_block(percent), "band int, value long, left int, right int, id long, joined long, block int")
     )
     between = (
-        gathered(paired.join(signed_bands, "id").join(_sets_of(paired, texts), "id"), [*known, "set"])
-        .select(F.explode(_links_of_block(percent)("band", "left", "right", "members")).alias("link"))
-        .select("link.a", "link.b")
+        paired.join(signed_bands, "id")
+        .join(_sets_of(paired, texts), "id")
+        .groupBy(*_PLACE)
+        .applyInArrow(_links_of_block(percent), "a long, b long")
     )
 
     links = keep(by_hub.unionByName(between))
