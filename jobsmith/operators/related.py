@@ -12,6 +12,7 @@ Reposts with the same words are one *profile*: they are compared once.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -32,7 +33,7 @@ ORDERS, KEYS = 8, 3
 #: Profiles compared with one another in a stretch, and words that are multiplied at a time.
 STRETCH, WORDS_AT_A_TIME = 512, 4096
 
-LINKS = "profile string, other string, similarity double"
+LINKS = "profile binary, other binary, similarity double"
 
 
 def related_postings(postings: DataFrame, best: int = 5) -> DataFrame:
@@ -48,9 +49,10 @@ def related_postings(postings: DataFrame, best: int = 5) -> DataFrame:
     used = (*ID, "Title", "Description", "title_cleaned", "company_name", "primary_location")
     posts = store(postings.select(*used), run_folder(spark, "related_texts"))
     members = store(_profiled(posts, repost_groups(spark, posts)), run_folder(spark, "related_members"))
-    profiles = store(_weighed(members), run_folder(spark, "related_profiles"))
+    total = members.count()
+    profiles = store(_weighed(members, total), run_folder(spark, "related_profiles"))
 
-    near = store(_best_links(_compare_stretches(profiles, best), best), run_folder(spark, "related_links"))
+    near = store(_best_links(_compare_stretches(profiles, total, best), best), run_folder(spark, "related_links"))
     links = _best_links(near.unionByName(_links_by_word(profiles, near, best)), best)
 
     in_profile = Window.partitionBy("profile").orderBy(*ID)
@@ -69,7 +71,7 @@ def _profiled(posts: DataFrame, groups: DataFrame) -> DataFrame:
     texts = F.concat(*(F.coalesce(words(F.col(c)), nothing) for c in ("Title", "Description")))
     terms = F.array_sort(F.transform(F.array_distinct(texts), lambda t: F.xxhash64(t)))
     termed = posts.select(*ID, terms.alias("terms")).join(groups.select(*ID, *GROUP), [*ID])
-    return termed.withColumn("profile", F.md5(F.to_json(F.struct(*GROUP, "terms"))))
+    return termed.withColumn("profile", F.unhex(F.md5(F.to_json(F.struct(*GROUP, "terms")))))
 
 
 def _sort_key(order: int, key: int) -> Column:
@@ -81,16 +83,21 @@ def _sort_key(order: int, key: int) -> Column:
     return F.min(-F.log(drawn) / F.col("weight"))
 
 
-def _weighed(members: DataFrame) -> DataFrame:
-    """One row per profile with its terms and squared weights, their sum and the sort keys of every order."""
-    total = members.count()
+def _weighed(members: DataFrame, total: int) -> DataFrame:
+    """One row per profile with its terms and squared weights, their sum and the sort keys of every order.
+
+    A term is named by the number of its holders and its place among the terms
+    with as many, which packs well.
+    """
     one_each = members.groupBy("profile", *GROUP).agg(F.any_value("terms").alias("terms"), F.count(F.lit(1)).alias("postings"))
     held = one_each.select("profile", *GROUP, "postings", F.explode("terms").alias("term"))
     holders = held.groupBy("term").agg(F.sum("postings").alias("n")).filter(F.col("n") < total)
-    weights = holders.select("term", F.pow(F.log(F.lit(float(total)) / F.col("n")), F.lit(2.0)).alias("weight"))
+    place = F.row_number().over(Window.partitionBy("n").orderBy("term"))
+    weight = F.pow(F.log(F.lit(float(total)) / F.col("n")), F.lit(2.0))
+    weights = holders.select("term", weight.alias("weight"), (F.shiftleft("n", 32) + place).alias("name"))
     keys = [_sort_key(order, key).alias(f"key_{order}_{key}") for order in range(ORDERS) for key in range(KEYS)]
     gathered = held.join(weights, "term").groupBy("profile", *GROUP, "postings").agg(
-        F.collect_list(F.struct("term", "weight")).alias("terms"), F.sum("weight").alias("length"), *keys
+        F.collect_list(F.struct(F.col("name").alias("term"), "weight")).alias("terms"), F.sum("weight").alias("length"), *keys
     )
     orders = F.array(*(F.struct(*(F.col(f"key_{order}_{key}").alias(f"k{key}") for key in range(KEYS))) for order in range(ORDERS)))
     return gathered.select("profile", *GROUP, "postings", "terms", "length", orders.alias("orders"))
@@ -103,9 +110,21 @@ def _best_links(links: DataFrame, best: int) -> DataFrame:
     return once.withColumn("_n", F.row_number().over(in_order)).filter(F.col("_n") <= best).drop("_n")
 
 
-def _compare_stretches(profiles: DataFrame, best: int) -> DataFrame:
+def _pack(terms: pa.Array) -> pa.Array:
+    """Each list of term names as a few bytes: the gaps between them, alike bytes together, compressed."""
+    gaps = (np.diff(np.sort(names.values.to_numpy()), prepend=0) for names in terms)
+    return pa.array([zlib.compress(g.view(np.uint8).reshape(-1, 8).T.tobytes()) for g in gaps], pa.binary())
+
+
+def _unpack(packed: pa.Array) -> list[np.ndarray]:
+    gaps = (np.frombuffer(zlib.decompress(p.as_py()), np.uint8).reshape(8, -1).T for p in packed)
+    return [np.cumsum(np.ascontiguousarray(g).view(np.int64).ravel()) for g in gaps]
+
+
+def _compare_stretches(profiles: DataFrame, total: int, best: int) -> DataFrame:
     """Links of every profile to the ``best`` of other groups in its stretch of each order."""
-    placed = profiles.select("profile", *GROUP, "terms", "length", F.posexplode("orders").alias("order", "keys"))
+    packed = profiles.select("profile", *GROUP, F.arrow_udf(_pack, "binary")("terms.term").alias("terms"), "length", "orders")
+    placed = packed.select("profile", *GROUP, "terms", "length", F.posexplode("orders").alias("order", "keys"))
     in_order = ("order", "keys", "profile")
     laid_out = placed.repartitionByRange(*in_order).sortWithinPartitions(*in_order).drop("order", "keys")
 
@@ -114,33 +133,33 @@ def _compare_stretches(profiles: DataFrame, best: int) -> DataFrame:
             pieces = -(-batch.num_rows // STRETCH)
             edges = [batch.num_rows * i // pieces for i in range(pieces + 1)] if pieces else []
             for start, end in zip(edges, edges[1:]):
-                yield _links_within(batch.slice(start, end - start), best)
+                yield _links_within(batch.slice(start, end - start), total, best)
 
     return laid_out.mapInArrow(compare, LINKS)
 
 
-def _shared_weight(terms: pa.ListArray) -> np.ndarray:
+def _shared_weight(terms: list[np.ndarray], total: int) -> np.ndarray:
     """For every two rows, the sum of the squared weights of the terms that both hold."""
-    flat = terms.flatten()
-    rows = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy(zero_copy_only=False))
-    _, term, holders = np.unique(flat.field("term").to_numpy(), return_inverse=True, return_counts=True)
-    weight = np.sqrt(flat.field("weight").to_numpy())
+    flat = np.concatenate(terms)
+    rows = np.repeat(np.arange(len(terms)), [len(names) for names in terms])
+    _, term, holders = np.unique(flat, return_inverse=True, return_counts=True)
+    weight = np.log(total / (flat >> 32))
     shared = holders > 1
     column = np.cumsum(shared) - 1
     kept = shared[term]
     rows, columns, weight = rows[kept], column[term[kept]], weight[kept]
-    total = np.zeros((len(terms), len(terms)))
+    sums = np.zeros((len(terms), len(terms)))
     for start in range(0, int(shared.sum()), WORDS_AT_A_TIME):
         part = (columns >= start) & (columns < start + WORDS_AT_A_TIME)
         held = np.zeros((len(terms), WORDS_AT_A_TIME))
         held[rows[part], columns[part] - start] = weight[part]
-        total += held @ held.T
-    return total
+        sums += held @ held.T
+    return sums
 
 
-def _links_within(stretch: pa.RecordBatch, best: int) -> pa.RecordBatch:
+def _links_within(stretch: pa.RecordBatch, total: int, best: int) -> pa.RecordBatch:
     length = np.sqrt(stretch.column("length").to_numpy())
-    similarity = _shared_weight(stretch.column("terms")) / np.outer(length, length)
+    similarity = _shared_weight(_unpack(stretch.column("terms")), total) / np.outer(length, length)
     partition, offset = (stretch.column(c).to_numpy() for c in GROUP)
     similarity[(partition[:, None] == partition) & (offset[:, None] == offset)] = 0.0
     nearest = np.argsort(-similarity, axis=1, kind="stable")[:, :best]

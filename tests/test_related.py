@@ -5,6 +5,9 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
+from jobsmith.operators import related
 from jobsmith.operators.related import related_postings
 from jobsmith.plans import common, posting_models
 
@@ -58,3 +61,11 @@ def test_odd_postings(spark):
     check(related_postings(postings, best=3).collect(), plain_similarities(postings.collect(), groups), best=3, reached=1 - 1e-9)
     assert related_postings(postings.limit(0)).collect() == []
     assert related_postings(postings.limit(1)).collect() == []
+
+
+def test_terms_travel_in_few_bytes():
+    """Term names are packed before postings are laid out in several orders, and come back whole."""
+    names = [[(n << 32) + n % 3 + 1 for n in range(first, 4000, 37)] for first in range(50)] + [[]]
+    packed = related._pack(pa.array(names, pa.list_(pa.int64())))
+    assert [list(found) for found in related._unpack(packed)] == names
+    assert sum(map(len, packed.to_pylist())) < 2 * sum(map(len, names))
