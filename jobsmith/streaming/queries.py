@@ -28,7 +28,14 @@ def _trigger(writer, trigger: str | None):
 
 
 def curated_stream(envelopes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return curate(decode_messages(envelopes), rules)
+    """The curated columns of a stream; its progress reports the rows of each batch as ``curated``.
+
+    A batch's time is a constant in Spark's compiled code.  Added after the rows are
+    counted, it has code of its own, and the field rules need not be compiled for every batch.
+    """
+    fields = curate(decode_messages(envelopes), rules, clock=F.lit(None).cast("timestamp"))
+    counted = fields.observe("curated", F.count(F.lit(1)).alias("rows"))
+    return counted.withColumn("processing_timestamp", F.current_timestamp())
 
 
 def write_stream(
