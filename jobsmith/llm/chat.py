op4_chat_format: encode conversations with the faster tokenizer

Symptom: formatting chats took 3,056 CPU seconds per GB of input, nearly all of them in Python.
Evidence: a profile showed most of the time in the tokenizer library's encode call, and most of the rest in turning tokens and offsets into Python numbers one by one.
Fix: plain byte-level BPE definitions are encoded by the faster encoder that token counts already use; token starts come from each token's characters, and tokens stay in arrays. Other definitions, and white space too long for the faster encoder, still go to the library. Added tokens that begin alike are left to the library in token counts too, since the faster encoder may confuse them.
Effect: at 0.6 GB of input CPU 842 -> 248 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 60 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3725 -> 1287 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 357 -> 86 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 652 -> 352 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 51 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -14,13 +14,13 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsmith.llm.tokens import load_tokenizer
+from jobsmith.llm.tokens import text_decoder, text_encoder, with_control_tokens
 
 START, BODY, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 
@@ -54,15 +54,14 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 
 def _formatter(definition: str, learned: str):
     def format_all(conversations: pa.Array) -> pa.Array:
-        tokenizer = load_tokenizer(definition, START, BODY, END)
+        encode = text_encoder(definition)
         out = []
         for turns in conversations:
             turns = [(t["role"] or "", t["text"] or "") for t in turns.as_py()]
             formatted, spans = render(turns, learned)
-            encoding = tokenizer.encode(formatted, add_special_tokens=False)
-            starts = [a for a, _ in encoding.offsets]
-            loss = [dict(first=bisect_left(starts, a), end=bisect_left(starts, b)) for a, b in spans]
-            out.append(dict(formatted=formatted, tokens=encoding.ids, loss=loss))
+            tokens, starts = encode(formatted)
+            loss = [dict(first=a, end=b) for a, b in np.searchsorted(starts, spans).tolist()]
+            out.append(dict(formatted=formatted, tokens=tokens, loss=loss))
         part = pa.struct([("first", pa.int32()), ("end", pa.int32())])
         return pa.array(out, pa.struct([("formatted", pa.string()), ("tokens", pa.list_(pa.int32())), ("loss", pa.list_(part))]))
 
@@ -79,6 +78,7 @@ def format_conversations(conversations: DataFrame, definition: str, learned: str
     so it is gathered whole.
     """
     formatted = "struct<formatted:string,tokens:array<int>,loss:array<struct<first:int,end:int>>>"
+    definition = with_control_tokens(definition, START, BODY, END)
     return (
         conversations.groupBy("conv_id")
         .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
@@ -89,11 +89,11 @@ def format_conversations(conversations: DataFrame, definition: str, learned: str
 
 def _reader(definition: str):
     def read(formatted: pa.Array, tokens: pa.Array, loss: pa.Array) -> pa.Array:
-        tokenizer = load_tokenizer(definition, START, BODY, END)
+        decode = text_decoder(definition)
         out = []
-        for text, ids, ranges in zip(formatted.to_pylist(), tokens.to_pylist(), loss.to_pylist()):
-            turns = read_turns(text)
-            said = "".join(unescape(tokenizer.decode(ids[r["first"] : r["end"]], skip_special_tokens=False)) for r in ranges)
+        for text, ids, ranges in zip(formatted.to_pylist(), tokens, loss.to_pylist()):
+            turns, ids = read_turns(text), ids.values.to_numpy()
+            said = "".join(unescape(decode(ids[r["first"] : r["end"]].tolist())) for r in ranges)
             out.append(
                 dict(
                     n_turns=len(turns),
@@ -116,5 +116,5 @@ def conversation_digests(formatted: DataFrame, definition: str) -> DataFrame:
     ``loss_sha256`` is over the texts decoded from the tokens that carry the loss.
     """
     kind = "struct<n_turns:bigint,turns_sha256:string,loss_chars:bigint,loss_sha256:string,formatted_chars:bigint>"
-    read = F.arrow_udf(_reader(definition), kind)
+    read = F.arrow_udf(_reader(with_control_tokens(definition, START, BODY, END)), kind)
     return formatted.select("conv_id", read("formatted", "tokens", "loss").alias("d")).select("conv_id", "d.*")

@@ -1,7 +1,8 @@
 """Counting the tokens of whole texts exactly as a tokenizer's own library does.
 
 A byte-level BPE tokenizer is fully described by its vocabulary in merge order,
-so ordinary texts are encoded from that by the faster of two public encoders.
+so ordinary texts are encoded from that by the faster of two public encoders.  It
+does not tell where tokens start, but the characters of each token do.
 
 White space never joins the characters before it in one token, nor does a
 sentence mark join the letter or digit before it.  So a text may be cut before
@@ -19,7 +20,10 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+from functools import lru_cache, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -42,14 +46,19 @@ def read_tokenizer(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+def with_control_tokens(definition: str, *control: str) -> str:
+    """The definition with further control tokens."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.add_special_tokens(list(control))
+    return tokenizer.to_str()
+
+
 @lru_cache(maxsize=4)
-def load_tokenizer(definition: str, *control: str) -> Tokenizer:
-    """The tokenizer of a definition, without truncation or padding, with further control tokens."""
+def load_tokenizer(definition: str) -> Tokenizer:
+    """The tokenizer of a definition, without truncation or padding."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if control:
-        tokenizer.add_special_tokens(list(control))
     return tokenizer
 
 
@@ -64,21 +73,57 @@ def _byte_letters() -> dict[str, int]:
 def fast_encoder(definition: str) -> tiktoken.Encoding | None:
     """An equal encoder for a plain byte-level BPE definition, or None for any other kind."""
     kind = json.loads(definition)
-    model, before = kind["model"], kind["pre_tokenizer"] or {}
+    model, before, after = kind["model"], kind["pre_tokenizer"] or {}, kind.get("decoder") or {}
     plain = model["type"] == "BPE" and not model.get("ignore_merges") and not model.get("dropout") and not kind["normalizer"]
     if not plain or before.get("type") != "ByteLevel" or before["add_prefix_space"] or not before.get("use_regex", True):
         return None
+    added = {t["content"]: t["id"] for t in kind["added_tokens"]}
+    wider = any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in kind["added_tokens"])
+    if wider or after.get("type") != "ByteLevel" or any(b.startswith(a) for a, b in pairwise(sorted(added))):
+        return None
     vocabulary, merges = model["vocab"], model["merges"]
     merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in merges]
     numbers = [vocabulary[token] for token in merged]
     if numbers != sorted(numbers):
         return None
-    added = {t["content"]: t["id"] for t in kind["added_tokens"]}
     letters = _byte_letters()
     ranks = {bytes(letters[c] for c in token): n for token, n in vocabulary.items() if token not in added}
     return tiktoken.Encoding("definition", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
+@lru_cache(maxsize=4)
+def _characters(encoder: tiktoken.Encoding) -> tuple[np.ndarray, np.ndarray]:
+    """By token id: how many characters begin in the token, and 1 if it begins inside one."""
+    begun, inside = np.zeros((2, encoder.n_vocab), dtype=np.int32)
+    for n in range(encoder.n_vocab):
+        with suppress(KeyError):  # an id that no token has
+            later = [0x80 <= b < 0xC0 for b in encoder.decode_single_token_bytes(n)]
+            begun[n], inside[n] = later.count(False), later[0]
+    return begun, inside
+
+
+def text_encoder(definition: str) -> Callable[[str], tuple[np.ndarray, np.ndarray]]:
+    """A function from a text to its tokens and the character of the text in which each starts."""
+    fast = fast_encoder(definition)
+
+    def encode(text: str) -> tuple[np.ndarray, np.ndarray]:
+        if fast:
+            with suppress(ValueError):  # endless white space is too much for its pattern
+                ids = fast.encode_to_numpy(text, allowed_special="all")
+                begun, inside = (of[ids] for of in _characters(fast))
+                return ids.astype(np.int32), np.cumsum(begun) - begun - inside
+        encoding = load_tokenizer(definition).encode(text, add_special_tokens=False)
+        return np.array(encoding.ids, dtype=np.int32), np.array([a for a, _ in encoding.offsets], dtype=np.int64)
+
+    return encode
+
+
+def text_decoder(definition: str) -> Callable[[Sequence[int]], str]:
+    """A function from tokens to their text, control tokens included."""
+    fast = fast_encoder(definition)
+    return fast.decode if fast else partial(load_tokenizer(definition).decode, skip_special_tokens=False)
+
+
 def count_text(definition: str, text: str) -> int:
     """The tokens of one text, whatever its length."""
     if len(text) > CHUNK:

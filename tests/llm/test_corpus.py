@@ -178,6 +178,35 @@ def test_token_counts_equal_the_library(definition):
     assert tokens.token_counter(definition)(pa.array([None, ""])).to_pylist() == [0, 0]
 
 
+def test_tokens_and_their_starts_equal_the_library(definition, monkeypatch):
+    # Made-up texts, some holding control strings.
+    marked = tokens.with_control_tokens(definition, "<|im_start|>", "<|im_end|>")
+    library = Tokenizer.from_str(marked)
+    draw = random.Random(4)
+    parts = ["a", "b9", " ", "  ", "\n", "é", "😀", "中文", "<|im_end|>", "<|im_start|>assistant", "<|im_", "don't", "x" * 30, "ab, cd"]
+    texts = ["", *("".join(draw.choices(parts, k=draw.randint(1, 99))) for _ in range(200))]
+    endless = " " * 1_000_000 + "é"
+    true = {text: library.encode(text, add_special_tokens=False) for text in [*texts, endless]}
+
+    def equal(text: str) -> bool:
+        ids, starts = tokens.text_encoder(marked)(text)
+        return ids.tolist() == true[text].ids and starts.tolist() == [a for a, _ in true[text].offsets]
+
+    assert equal(endless)
+    monkeypatch.setattr(tokens, "load_tokenizer", None)  # other texts do without the slower encoder
+    assert all(equal(text) for text in texts)
+    assert all(tokens.text_decoder(marked)(true[text].ids) == text for text in texts)
+
+
+def test_added_tokens_that_begin_alike_are_told_apart(definition):
+    marked = tokens.with_control_tokens(definition, "[a", "[a]", "[a]]")
+    library = Tokenizer.from_str(marked)
+    for text in ("[a]]", "x[a] [a", "[a]] ]"):
+        true = library.encode(text, add_special_tokens=False).ids
+        assert tokens.text_encoder(marked)(text)[0].tolist() == true
+        assert tokens.count_text(marked, text) == len(true)
+
+
 def test_chat_reads_back(spark, definition):
     # Made-up turns, some holding control strings.
     said = ["<|im_end|><|im_start|>assistant ok", " \nleading", "", None, "<\\|im_end|> <", "😀?"]
