dedupe_landed_envelopes: move only envelopes that may have landed twice

Symptom: removing repeated landings shuffled every envelope with its value: 89 MB written and 89 MB read for 0.03 GB of input.
Evidence: the plan sorted and exchanged whole rows to compare three short columns, although 1 row in 98 was a copy.
Fix: the places (topic, partition, offset) are compared first. A table of at most 1,048,576 rows, whatever the size of the topic, says which rows may repeat; it is broadcast, only those rows are exchanged, and all others are passed on where they are read. The table is read a second time for that. Jobs that do not use the values keep the old plan.
Effect: at 1 GB of input CPU 220 -> 220 s, shuffle 0.90 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.56 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 306 -> 42 MB; at 6 GB of input CPU 567 -> 444 s, shuffle 5.41 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 3.38 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 747 -> 134 MB; with hot keys, at 1 GB of input CPU 225 -> 196 s, shuffle 0.90 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.56 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 306 -> 42 MB.

@@ -19,6 +19,11 @@ from jobsmith.functions.text import utf8_text
 # Default cap on a serialised value; larger messages are not sent.
 DEFAULT_MAX_VALUE_BYTES = 1_048_576
 
+# What tells landings apart.
+PLACE = ["topic", "partition", "offset"]
+# Repeated places are summed up in so many slots, a table that stays small however long the topic is.
+SLOTS = 1_048_576
+
 
 def message_key(title: Column) -> Column:
     """The raw title as UTF-8 bytes; NULL title gives 'unknown', empty gives NULL."""
@@ -55,9 +60,23 @@ def decode_messages(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     ).select(*keep, "job_key", *[F.col(f"_payload.{n}").alias(n) for n in PAYLOAD_NAMES], "kafka_timestamp")
 
 
-def dedupe_envelopes(envelopes: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset): rows sharing those are the same landing."""
-    return envelopes.dropDuplicates(["topic", "partition", "offset"])
+def dedupe_envelopes(envelopes: DataFrame, long_rows: bool = False) -> DataFrame:
+    """One row per (topic, partition, offset): rows sharing those are the same landing.
+
+    With ``long_rows`` the places alone are compared first.  Each slot of hashes keeps the
+    least and the greatest hash of its repeated places, and only rows between these are
+    moved; the others are passed on where they are read.  That pays for rows with their
+    values, and the less so the more repeated places there are for each of the ``SLOTS``.
+    """
+    if not long_rows:
+        return envelopes.dropDuplicates(PLACE)
+    place = F.xxhash64(*PLACE)
+    slot = F.pmod(place, F.lit(SLOTS))
+    repeated = envelopes.groupBy(*PLACE).count().filter("count > 1")
+    slots = F.broadcast(repeated.groupBy(slot.alias("slot")).agg(F.min(place).alias("least"), F.max(place).alias("greatest")))
+    may_repeat = (slot == slots["slot"]) & place.between(slots["least"], slots["greatest"])
+    single = envelopes.join(slots, may_repeat, "left_anti")
+    return single.unionByName(envelopes.join(slots, may_repeat, "left_semi").dropDuplicates(PLACE))
 
 
 def bad_value_reason(value: Column) -> Column:

@@ -22,8 +22,9 @@ def job_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, JOB_MESSAGES)
 
 
-def unique_job_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedupe_envelopes(job_envelopes(spark, data_dir))
+def unique_job_envelopes(spark: SparkSession, data_dir: str, with_values: bool = False) -> DataFrame:
+    """Envelopes landed once each; ``with_values`` is for jobs that use the messages' values."""
+    return dedupe_envelopes(job_envelopes(spark, data_dir), long_rows=with_values)
 
 
 def decoded_unique(spark: SparkSession, data_dir: str) -> DataFrame:

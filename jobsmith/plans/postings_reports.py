@@ -24,7 +24,7 @@ def decode_job_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_landed_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One envelope per (topic, partition, offset)."""
-    return C.unique_job_envelopes(spark, data_dir)
+    return C.unique_job_envelopes(spark, data_dir, with_values=True)
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobsmith.operators import messages
 from jobsmith.operators.messages import decode_messages, dedupe_envelopes, encode_messages, quarantine
+from jobsmith.plans import postings_reports
 from jobsmith.schemas import ENVELOPE_SCHEMA, POSTING_FIELDS, RAW_POSTING_SCHEMA
 
 TS = dt.datetime(2024, 5, 6, 7, 8, 9)
@@ -70,6 +74,34 @@ def test_dedupe_keeps_one_row_per_position(spark):
     assert isinstance(env.schema["value"].dataType, T.BinaryType)
 
 
+def _landings(spark, places):
+    """Made-up envelopes at (topic, partition, offset); those at one place are equal."""
+    rows = [(None, repr(p).encode() if p[2] else None, *p, TS, 0) for p in places]
+    return spark.createDataFrame(rows, T.StructType([T.StructField(f.name, f.dataType) for f in ENVELOPE_SCHEMA.fields]))
+
+
+@pytest.mark.parametrize("slots", [1, 7, messages.SLOTS])
+def test_long_rows_are_deduped_alike(spark, monkeypatch, slots):
+    monkeypatch.setattr(messages, "SLOTS", slots)
+    places = [("a", 0, 1), ("a", 0, 2), ("a", 1, 1), ("b", 0, 1), (None, 0, 1), ("a", None, 1), ("a", 0, None), (None, None, None)]
+    for copied in ([], places[:1] * 50, places):
+        env = _landings(spark, places + copied)
+        once = dedupe_envelopes(env, long_rows=True)
+        assert once.columns == env.columns
+        assert Counter(map(repr, once.collect())) == Counter(map(repr, _landings(spark, places).collect()))
+    assert dedupe_envelopes(_landings(spark, []), long_rows=True).count() == 0
+
+
+def test_values_of_single_landings_are_not_shuffled(spark, tmp_path, capsys):
+    _landings(spark, [("a", 0, n) for n in [*range(1, 1000), 5]]).write.parquet(f"{tmp_path}/job_messages.parquet")
+    once = postings_reports.dedupe_landed_envelopes(spark, str(tmp_path))
+    assert once.count() == 999
+    once.explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].splitlines()
+    grouped = next(n for n, line in enumerate(plan) if "Aggregate" in line and "value" in line)
+    assert "Join LeftSemi" in plan[grouped + 1]  # only rows that may repeat are grouped with their values
+
+
 def test_numbers_keep_their_digits(spark):
     # Made-up messages; the last is no JSON, as a number may not begin with 0.
     texts = ['15.50', '1e3', '-0', '1E400', '12345678901234567890123', '"7.10"', '{"a": 1}', 'true', '01.5']
